@@ -78,7 +78,7 @@ def freshness_bounds(c: Column, as_of: dt.datetime, max_age: dt.timedelta,
         latest = F.max(F.when(c <= day, c))
         bound = F.date_sub(day, max_age.days)
     else:
-        ts = F.lit(as_of.replace(tzinfo=None)).cast("timestamp_ntz")
+        ts = F.lit(as_of.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
         latest = F.max(F.when(c <= ts, c))
         bound = ts - F.make_dt_interval(secs=F.lit(max_age.total_seconds()))
     return latest, bound

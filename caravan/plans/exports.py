@@ -61,6 +61,8 @@ def export_all(spark: SparkSession, root: str, out: str, as_of: dt.datetime | No
     """Write the three extracts as JSON array files and ``meta.json``; returns (elements,
     manifest)."""
     as_of = as_of or dt.datetime.now(dt.UTC)
+    if as_of.tzinfo is None:
+        as_of = as_of.replace(tzinfo=dt.UTC)
     elements = reduce(DataFrame.unionByName,
                       [json_elements(df, f) for f, df in extracts(spark, root).items()])
     elements = elements.checkpoint(eager=True)
