@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caravan import schemas
-from caravan.functions.timefmt import date_label
+from caravan.functions.timefmt import date_label, instant_to_local
 from caravan.operators import payloads as P
 from caravan.operators import quality as Q
 from caravan.operators.clean import dedup_readings, keep_best, reading_preference, highest
@@ -276,3 +276,20 @@ def weather_load_stats(spark: SparkSession, root: str) -> DataFrame:
             .select("batch_id", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
                     F.coalesce("cities", F.lit(0)).cast("long").alias("cities"),
                     "provider", "latest_observation"))
+
+
+def weather_failover_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Per local day of polling: poll batches, batches served by the fallback provider,
+    failed batches, and the share of batches not served by the primary provider.
+
+    A monitoring view of provider health; one partial aggregate per task over one row per
+    response, then one row per batch and day.
+    """
+    decisions = P.failover_decisions(_classified(spark, root))
+    per_day = decisions.withColumn("poll_date", F.to_date(instant_to_local("batch_fetched_at")))
+    return per_day.groupBy("poll_date").agg(
+        F.count(F.lit(1)).alias("batches"),
+        F.count_if(F.col("provider") == P.FALLBACK).alias("fallback_batches"),
+        F.count_if(F.col("outcome") == "failed").alias("failed_batches"),
+    ).withColumn("failover_share", F.round(
+        (F.col("fallback_batches") + F.col("failed_batches")) / F.col("batches"), 4))
