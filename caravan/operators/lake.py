@@ -19,10 +19,12 @@ def overwrite_partitions(df: DataFrame, dataset_root: str, partition_column: str
     """Replace exactly the partitions present in ``df``; all others stay. Rerunning the same
     batch gives the same dataset, and an empty batch changes nothing.
 
-    Rows are clustered by the partition value first, so each partition is written by one
-    task as one file instead of one file per task.
+    Rows are range-partitioned on the partition value and a hash of the row, so each task
+    writes a contiguous run of partitions (few files per partition), while a partition that
+    holds a large share of the rows is split across several tasks instead of landing on one.
     """
-    (df.repartition(partition_column)
+    spread = F.xxhash64(*[F.col(c) for c in df.columns])
+    (df.repartitionByRange(F.col(partition_column), spread)
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_column)

@@ -1,8 +1,10 @@
 """The market branch: landed daily bars -> staged prices -> daily sector summary.
 
-Staging and the change computation share one shuffle: bars are clustered by ticker once, and
-both the per-(day, ticker) deduplication and the per-ticker previous-close window reuse that
-clustering. The summary's aggregate then shuffles only partial aggregates.
+Deduplication shuffles on (trade_date, ticker) after Spark's window group limit has already
+dropped repeated bars inside each map task, so even a bar landed many times costs one row per
+task. The previous-close window then shuffles the deduplicated rows by ticker, where a ticker
+holds at most one row per trading day. The summary's aggregate shuffles only partial
+aggregates.
 """
 
 from __future__ import annotations
@@ -40,7 +42,7 @@ def stage_prices(bars: DataFrame, tickers: DataFrame) -> DataFrame:
     present, one bar per (trade_date, ticker) with the highest volume, staged types.
     Bars with a close of zero or less stay; the checks report them."""
     enriched = catalog_enrich(bars, tickers, "ticker", ["company", "sector"])
-    kept = require_measure(enriched, "close").repartition("ticker")
+    kept = require_measure(enriched, "close")
     return typed_prices(keep_best(kept, ["trade_date", "ticker"], bar_preference()))
 
 
