@@ -47,9 +47,9 @@ def merge_partitions(batch: DataFrame, dataset_root: str, schema: StructType,
     among the stored rows and the batch wins. Untouched partitions are not read or written.
 
     Only the touched partitions are read (a semi-join on the partition label, which Spark
-    turns into partition pruning). The merged rows are checkpointed before the overwrite,
-    which both cuts the lineage and lets the job replace the folders it just read.
-    Returns the merged rows of the touched partitions.
+    turns into partition pruning). When stored rows take part, the merged rows are
+    checkpointed before the overwrite, which cuts the lineage and lets the job replace the
+    folders it just read. Returns the rows of the touched partitions, read back.
     """
     spark = batch.sparkSession
     cols = schema.fieldNames()
@@ -58,12 +58,12 @@ def merge_partitions(batch: DataFrame, dataset_root: str, schema: StructType,
         touched = batch.select(partition_column).distinct()
         stored = lake_scan(spark, dataset_root, schema, partition_column).join(
             touched, partition_column, "left_semi")
-        candidates = stored.unionByName(batch)
+        merged = keep_best(stored.unionByName(batch), keys, order).checkpoint(eager=True)
     else:
-        candidates = batch
-    merged = keep_best(candidates, keys, order).checkpoint(eager=True)
+        merged = keep_best(batch, keys, order)
     overwrite_partitions(merged, dataset_root, partition_column)
-    return merged
+    return lake_scan(spark, dataset_root, schema, partition_column).join(
+        batch.select(partition_column).distinct(), partition_column, "left_semi")
 
 
 def replace_snapshot(df: DataFrame, snapshot_root: str) -> str:
