@@ -3,13 +3,30 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caravan.functions.timefmt import LOCAL_UTC_OFFSET_HOURS
 from caravan.sources.tables import read_feed
 
 
+log = logging.getLogger("caravan")
+
+
+def report_load(job: str, rows: DataFrame, **fields) -> dict:
+    """Log a load profile: rows, distinct entities and latest time of the landed rows, plus
+    fixed fields such as the path. One aggregate over rows that are already materialised."""
+    aggs = [F.count(F.lit(1)).alias("rows")]
+    for name, (kind, column) in fields.pop("measures", {}).items():
+        aggs.append((F.count_distinct(column) if kind == "distinct" else F.max(column)).alias(name))
+    profile = rows.agg(*aggs).first().asDict()
+    profile.update(fields)
+    log.info("%s: %s", job, profile)
+    return profile
+
+
 def now_local() -> dt.datetime:
     """The current local wall time (UTC+3), without zone."""
     return (dt.datetime.now(dt.UTC) + dt.timedelta(hours=LOCAL_UTC_OFFSET_HOURS)).replace(

@@ -15,7 +15,7 @@ from caravan.operators.normalize import envelope_records
 from caravan.operators.payloads import classify
 from caravan.operators.serving import labels_for, with_position
 from caravan.operators.timeseries import latest_per_key
-from caravan.plans.common import feeds, write_table
+from caravan.plans.common import feeds, report_load, write_table
 from caravan.session import work_dir
 
 
@@ -91,6 +91,9 @@ def load_snapshot(spark: SparkSession, root: str, snapshot_root: str, run_id=Non
     rows = staged_from(spark, root, run_id).checkpoint(eager=True)
     if rows.isEmpty():
         raise RuntimeError(f"indicator load: run {run_id or 'latest'} yields no rows")
+    report_load("indicator_load", rows, run=str(run_id or "latest complete"), path=snapshot_root,
+                measures={"indicators": ("distinct", "indicator_code"),
+                          "latest_year": ("max", "year")})
     path = replace_snapshot(rows, snapshot_root)
     return spark.read.schema(schemas.STG_INDICATORS).parquet(path)
 

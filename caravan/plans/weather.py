@@ -19,13 +19,13 @@ from caravan.operators.serving import (
     with_position,
 )
 from caravan.operators.timeseries import daily_rollup, newest_per_key
-from caravan.plans.common import as_local, feeds, write_table
+from caravan.plans.common import as_local, feeds, report_load, write_table
 from caravan.session import work_dir
 
 READING_COLUMNS = schemas.HOURLY_READINGS.fieldNames()
 
 # The raw weather lake written from poll batches: readings with their provider and batch.
-LAKE_READINGS = schemas._schema(
+LAKE_READINGS = schemas.struct_of(
     ("observed_at", schemas.NTZ), ("city", schemas.S), ("temperature_c", schemas.D),
     ("humidity_pct", schemas.D), ("wind_speed_kmh", schemas.D), ("provider", schemas.S),
     ("batch_id", schemas.L), ("batch_fetched_at", schemas.TS), ("date", schemas.S),
@@ -253,6 +253,9 @@ def weather_payload_load(spark: SparkSession, root: str, lake: str | None = None
     readings = P.batch_readings(payloads, cities).checkpoint(eager=True)
     if readings.isEmpty():
         raise RuntimeError("weather load: no poll batch yielded a reading")
+    report_load("weather_payload_load", readings, path=f"{out}/weather",
+                measures={"cities": ("distinct", "city"), "batches": ("distinct", "batch_id"),
+                          "latest_observation": ("max", "observed_at")})
     merge_partitions(lake_rows(readings), f"{out}/weather", LAKE_READINGS,
                      ["city", "observed_at"],
                      [F.col("batch_fetched_at").desc(), F.col("batch_id").desc()])

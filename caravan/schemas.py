@@ -18,7 +18,7 @@ from pyspark.sql.types import (
 )
 
 
-def _schema(*fields: tuple) -> StructType:
+def struct_of(*fields: tuple) -> StructType:
     return StructType([StructField(name, dtype, True) for name, dtype in fields])
 
 
@@ -27,33 +27,33 @@ S, D, L, I, DT, TS, NTZ, B = (
     TimestampNTZType(), BooleanType(),
 )
 
-TICKERS = _schema(("ticker", S), ("company", S), ("sector", S))
+TICKERS = struct_of(("ticker", S), ("company", S), ("sector", S))
 
-PRICE_BARS = _schema(
+PRICE_BARS = struct_of(
     ("date", S), ("trade_date", DT), ("ticker", S), ("company", S), ("sector", S),
     ("open", D), ("high", D), ("low", D), ("close", D), ("volume", D), ("fetched_at", TS),
 )
 
-CITIES = _schema(("city", S), ("lat", D), ("lon", D))
+CITIES = struct_of(("city", S), ("lat", D), ("lon", D))
 
-WEATHER_OBS = _schema(
+WEATHER_OBS = struct_of(
     ("observed_at", NTZ), ("city", S), ("temperature_c", D), ("humidity_pct", D),
     ("wind_speed_kmh", D), ("provider", S), ("fetched_at", TS), ("date", S),
 )
 
-WEATHER_PAYLOADS = _schema(
+WEATHER_PAYLOADS = struct_of(
     ("payload_id", L), ("batch_id", L), ("city", S), ("provider", S), ("status", I),
     ("fetched_at", TS), ("body", S),
 )
 
-INDICATORS = _schema(("indicator_code", S), ("indicator_name", S))
+INDICATORS = struct_of(("indicator_code", S), ("indicator_name", S))
 
-INDICATOR_PAYLOADS = _schema(
+INDICATOR_PAYLOADS = struct_of(
     ("payload_id", L), ("run_id", L), ("indicator_code", S), ("status", I), ("fetched_at", TS),
     ("body", S),
 )
 
-DISPLAY_LABELS = _schema(("kind", S), ("key", S), ("lang", S), ("label", S))
+DISPLAY_LABELS = struct_of(("kind", S), ("key", S), ("lang", S), ("label", S))
 
 FEEDS = {
     "tickers": TICKERS,
@@ -67,40 +67,40 @@ FEEDS = {
 }
 
 # Raw lake rows of one price load: the nine columns a daily load lands.
-RAW_PRICES = _schema(
+RAW_PRICES = struct_of(
     ("trade_date", DT), ("ticker", S), ("company", S), ("sector", S), ("open", D), ("high", D),
     ("low", D), ("close", D), ("volume", L),
 )
 
-STG_PRICES = _schema(
+STG_PRICES = struct_of(
     ("trade_date", DT), ("ticker", S), ("company", S), ("sector", S), ("open_price", D),
     ("high_price", D), ("low_price", D), ("close_price", D), ("volume", L),
 )
 
-HOURLY_READINGS = _schema(
+HOURLY_READINGS = struct_of(
     ("observed_at", NTZ), ("city", S), ("temperature_c", D), ("humidity_pct", D),
     ("wind_speed_kmh", D),
 )
 
 STG_WEATHER = HOURLY_READINGS
 
-STG_INDICATORS = _schema(
+STG_INDICATORS = struct_of(
     ("indicator_code", S), ("indicator_name", S), ("year", I), ("value", D),
 )
 
-MARKET_SUMMARY = _schema(
+MARKET_SUMMARY = struct_of(
     ("trade_date", DT), ("sector", S), ("tickers", L), ("total_volume", L),
     ("avg_change_pct", D), ("top_gainer", S), ("top_gainer_change_pct", D), ("top_loser", S),
     ("top_loser_change_pct", D),
 )
 
-WEATHER_DAILY = _schema(
+WEATHER_DAILY = struct_of(
     ("obs_date", DT), ("city", S), ("min_temperature_c", D), ("max_temperature_c", D),
     ("avg_temperature_c", D), ("avg_humidity_pct", D), ("max_wind_speed_kmh", D),
     ("hours_reported", L),
 )
 
-CHECK_REPORT = _schema(
+CHECK_REPORT = struct_of(
     ("table_name", S), ("check", S), ("column", S), ("failures", L), ("passed", B),
 )
 

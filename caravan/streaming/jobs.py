@@ -21,11 +21,11 @@ from caravan.sources.tables import read_feed
 LOOKBACK_HOURS = 72
 
 # Staged hourly rows as the stream keeps them: the reading plus what decides the winner.
-STREAM_STAGED = schemas._schema(
+STREAM_STAGED = schemas.struct_of(
     *[(f.name, f.dataType) for f in schemas.HOURLY_READINGS.fields],
     ("provider", schemas.S), ("fetched_at", schemas.TS), ("date", schemas.S))
 
-DAILY_LAKE = schemas._schema(*[(f.name, f.dataType) for f in schemas.WEATHER_DAILY.fields],
+DAILY_LAKE = schemas.struct_of(*[(f.name, f.dataType) for f in schemas.WEATHER_DAILY.fields],
                              ("date", schemas.S))
 
 READING_COLUMNS = schemas.HOURLY_READINGS.fieldNames()
@@ -97,7 +97,7 @@ def weather_stream_daily_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- poll responses -> raw lake -------------------------------------------------------------
 
-STORED_PAYLOADS = schemas._schema(
+STORED_PAYLOADS = schemas.struct_of(
     *[(f.name, f.dataType) for f in schemas.WEATHER_PAYLOADS.fields if f.name != "batch_id"],
     ("batch_id", schemas.L))
 

@@ -19,7 +19,7 @@ def test_partition_overwrite_replaces_only_touched(spark, scratch):
     overwrite_partitions(batch, lake)
     overwrite_partitions(batch, lake)
     overwrite_partitions(spark.createDataFrame([], SCHEMA), lake)
-    schema = schemas._schema(("a", schemas.L), ("date", schemas.S))
+    schema = schemas.struct_of(("a", schemas.L), ("date", schemas.S))
     rows = sorted(tuple(r) for r in lake_scan(spark, lake, schema).collect())
     assert rows == [(1, "2026-07-01"), (3, "2026-07-02"), (3, "2026-07-02")]
 
@@ -27,7 +27,7 @@ def test_partition_overwrite_replaces_only_touched(spark, scratch):
 def test_lake_scan_keeps_label_text(spark, scratch):
     lake = f"{scratch}/raw"
     overwrite_partitions(spark.createDataFrame([(1, "2026-07-01")], SCHEMA), lake)
-    schema = schemas._schema(("a", schemas.L), ("date", schemas.S))
+    schema = schemas.struct_of(("a", schemas.L), ("date", schemas.S))
     assert lake_scan(spark, lake, schema).collect()[0].date == "2026-07-01"
 
 
@@ -54,7 +54,7 @@ def test_snapshot_replaced_in_full(spark, scratch):
     root = f"{scratch}/snap"
     replace_snapshot(spark.createDataFrame([("a", 1)], "k string, v int"), root)
     replace_snapshot(spark.createDataFrame([("b", 2)], "k string, v int"), root)
-    snap = read_snapshot(spark, root, schemas._schema(("k", schemas.S), ("v", schemas.I)))
+    snap = read_snapshot(spark, root, schemas.struct_of(("k", schemas.S), ("v", schemas.I)))
     assert [tuple(r) for r in snap.collect()] == [("b", 2)]
 
 
