@@ -73,7 +73,16 @@ def not_after_fetch(readings: DataFrame) -> DataFrame:
     return readings.where(F.col("observed_at") <= instant_to_local("fetched_at"))
 
 
-def batch_readings(payloads: DataFrame, cities: DataFrame | None) -> DataFrame:
+def parsed_payloads(payloads: DataFrame) -> DataFrame:
+    """Distinct responses with their parsed document and usability, without the raw body.
+
+    Persist this when both the per-batch decisions and the readings are needed, so each body
+    is parsed once."""
+    return classify(distinct_payloads(payloads)).drop("body")
+
+
+def batch_readings(payloads: DataFrame, cities: DataFrame | None,
+                   classified: DataFrame | None = None) -> DataFrame:
     """Hourly readings per poll batch after failover, cutoff and null rules.
 
     Columns: batch_id, provider, observed_at, city, temperature_c, humidity_pct,
@@ -81,7 +90,8 @@ def batch_readings(payloads: DataFrame, cities: DataFrame | None) -> DataFrame:
     The join to the per-batch decisions is planned by adaptive execution: the decisions
     table has one row per batch, so it is broadcast when its measured size allows.
     """
-    classified = classify(distinct_payloads(payloads))
+    if classified is None:
+        classified = parsed_payloads(payloads)
     decisions = failover_decisions(classified).where(F.col("outcome") == "ok")
     cols = ["batch_id", "provider", "city", "fetched_at", "observed_at", "temperature_c",
             "humidity_pct", "wind_speed_kmh"]

@@ -246,11 +246,12 @@ def weather_payload_load(spark: SparkSession, root: str, lake: str | None = None
     """
     out = lake or work_dir(spark, "weather_lake")
     payloads, cities = feeds(spark, root, "weather_payloads", "cities")
-    classified = P.classify(P.distinct_payloads(payloads))
+    classified = P.parsed_payloads(payloads).persist()
     decisions = P.failover_decisions(classified)
     decisions.where(F.col("outcome") == "failed").write.mode("overwrite").parquet(
         f"{out}/_quarantine_batches")
-    readings = P.batch_readings(payloads, cities).checkpoint(eager=True)
+    readings = P.batch_readings(payloads, cities, classified).checkpoint(eager=True)
+    classified.unpersist()
     if readings.isEmpty():
         raise RuntimeError("weather load: no poll batch yielded a reading")
     report_load("weather_payload_load", readings, path=f"{out}/weather",
