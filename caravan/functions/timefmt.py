@@ -41,8 +41,9 @@ def iso_utc_to_local(text: Column | str, offset_hours: int = LOCAL_UTC_OFFSET_HO
 
 
 def iso_local(text: Column | str) -> Column:
-    """An ISO-8601 wall time without zone (``2025-01-30T00:00``) as ``timestamp_ntz``."""
-    return F.to_timestamp_ntz(col_(text), F.lit("yyyy-MM-dd'T'HH:mm"))
+    """An ISO-8601 wall time without zone (``2025-01-30T00:00``, seconds optional) as
+    ``timestamp_ntz``; null when the text is not a time."""
+    return col_(text).try_cast("timestamp_ntz")
 
 
 def date_label(c: Column | str) -> Column:
