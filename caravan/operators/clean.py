@@ -76,20 +76,24 @@ def dedup_readings(readings: DataFrame) -> DataFrame:
     return keep_best(readings, ["city", "observed_at"], reading_preference())
 
 
-def typed_prices(bars: DataFrame) -> DataFrame:
+def typed_prices(bars: DataFrame, nan_prices_to_null: bool = True) -> DataFrame:
     """Landed bar columns renamed and cast to the staged types; no row is filtered.
 
-    NaN prices become null; volume becomes a 64-bit whole number (half to even, NaN as null).
+    Volume becomes a 64-bit whole number (half to even, NaN as null). NaN prices become null
+    unless ``nan_prices_to_null`` is false, which keeps prices exactly as landed.
     """
+    def price(c: str) -> Column:
+        return nan_to_null(c) if nan_prices_to_null else F.col(c).cast("double")
+
     return bars.select(
         F.col("trade_date").cast("date").alias("trade_date"),
         F.col("ticker").cast("string").alias("ticker"),
         F.col("company").cast("string").alias("company"),
         F.col("sector").cast("string").alias("sector"),
-        nan_to_null("open").alias("open_price"),
-        nan_to_null("high").alias("high_price"),
-        nan_to_null("low").alias("low_price"),
-        nan_to_null("close").alias("close_price"),
+        price("open").alias("open_price"),
+        price("high").alias("high_price"),
+        price("low").alias("low_price"),
+        price("close").alias("close_price"),
         whole_number("volume").alias("volume"),
     )
 

@@ -173,7 +173,7 @@ def catalog_validation(spark: SparkSession, root: str) -> DataFrame:
     tickers, cities, inds = feeds(spark, root, "tickers", "cities", "indicators")
 
     def blank(c):
-        return F.col(c).isNull() | (F.trim(F.col(c)) == "")
+        return F.col(c).isNull() | F.col(c).rlike(r"(?U)^\s*$")
 
     def size(n):
         return Q.Check("size", None, F.when(F.count(F.lit(1)) >= n, 0).otherwise(1))

@@ -40,10 +40,12 @@ def summary_order() -> list:
 def stage_prices(bars: DataFrame, tickers: DataFrame) -> DataFrame:
     """Staged prices: catalog tickers only (company and sector from the catalog), closes
     present, one bar per (trade_date, ticker) with the highest volume, staged types.
-    Bars with a close of zero or less stay; the checks report them."""
+    Prices are kept as landed; bars with a close of zero or less stay and the checks report
+    them."""
     enriched = catalog_enrich(bars, tickers, "ticker", ["company", "sector"])
     kept = require_measure(enriched, "close")
-    return typed_prices(keep_best(kept, ["trade_date", "ticker"], bar_preference()))
+    return typed_prices(keep_best(kept, ["trade_date", "ticker"], bar_preference()),
+                        nan_prices_to_null=False)
 
 
 def price_checks(as_of: dt.datetime) -> list[Q.Check]:

@@ -1,5 +1,6 @@
 -- Staged daily prices: catalog tickers, closes present, one bar per (trade_date, ticker)
--- with the highest volume (then close, open, high, low, latest landing), staged types.
+-- with the highest volume (then close, open, high, low, latest landing); prices as landed,
+-- volume as a whole number.
 with bars as (
     select b.date, b.trade_date, b.ticker, t.company, t.sector, b.open, b.high, b.low,
            b.close, b.volume, b.fetched_at
@@ -18,9 +19,6 @@ ranked as (
     from bars
 )
 select trade_date, ticker, company, sector,
-       case when isnan(open) then null else open end as open_price,
-       case when isnan(high) then null else high end as high_price,
-       case when isnan(low) then null else low end as low_price,
-       close as close_price,
+       open as open_price, high as high_price, low as low_price, close as close_price,
        cast(case when isnan(volume) then null else round_even(volume, 0) end as bigint) as volume
 from ranked where rn = 1

@@ -67,3 +67,21 @@ def test_failed_gate_keeps_last_good_version(spark, data_root, scratch):
     assert publisher.published("stg_prices") == before["stg_prices"]
     assert s["stg_indicators"].published is True
     assert publisher.published("stg_indicators").endswith("/second")
+
+
+def test_catalog_validation_counts_offending_rows(spark, scratch):
+    tickers = [(f"T{i}.SR", f"Company {i}", "S") for i in range(24)]
+    tickers += [("BAD", " ", "S"), ("T99.SR", "\t", "S")]
+    spark.createDataFrame(tickers, "ticker string, company string, sector string").write.parquet(
+        f"{scratch}/tickers.parquet")
+    spark.createDataFrame([("a", 20.0, 40.0), ("B", 15.0, 40.0), ("c c", 33.0, 56.0)],
+                          "city string, lat double, lon double").write.parquet(
+        f"{scratch}/cities.parquet")
+    spark.createDataFrame([("A.B", "x"), ("AB", ""), ("C.D", "y"), ("E.F", "z")],
+                          "indicator_code string, indicator_name string").write.parquet(
+        f"{scratch}/indicators.parquet")
+    got = {(r.catalog, r.check): r.failures for r in gates.catalog_validation(spark, scratch).collect()}
+    assert got == {("tickers", "size"): 0, ("tickers", "suffix"): 1, ("tickers", "company"): 2,
+                   ("cities", "size"): 1, ("cities", "lower_case"): 1, ("cities", "lat"): 1,
+                   ("cities", "lon"): 0, ("indicators", "size"): 0, ("indicators", "code_dot"): 1,
+                   ("indicators", "name"): 1}
