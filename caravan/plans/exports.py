@@ -9,8 +9,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caravan import schemas
 from caravan.operators.lake import write_json_array
-from caravan.operators.serving import attach_label
+from caravan.operators.serving import attach_label, trailing_window, with_position
 from caravan.plans import gates, indicators, market, weather
 from caravan.plans.common import feeds
 from caravan.session import work_dir
@@ -30,15 +31,28 @@ def label_lookup(spark: SparkSession, root: str, lang: str = "en") -> DataFrame:
                       "loser_label")
 
 
-def extracts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The three dashboard extracts by file name, each with its position column."""
+def extracts_of(summary: DataFrame, daily: DataFrame, stg_indicators: DataFrame
+                ) -> dict[str, DataFrame]:
+    """The three dashboard extracts of built tables, by file name, each with its position:
+    the market summary's last 15 days (newest first), the daily weather's last 8 days and the
+    indicator values since 2000."""
     return {
-        "market_summary.json": market.market_trailing_extract(spark, root),
-        "weather_daily.json": weather.weather_trailing_extract(spark, root),
-        "econ.json": indicators.indicator_since_extract(spark, root),
+        "market_summary.json": with_position(trailing_window(summary, "trade_date", 14),
+                                             market.summary_order()),
+        "weather_daily.json": with_position(trailing_window(daily, "obs_date", 7),
+                                            weather.daily_order()),
+        "econ.json": with_position(stg_indicators.where(F.col("year") >= 2000),
+                                   [F.col("indicator_code").asc_nulls_last(),
+                                    F.col("year").asc_nulls_last()]),
     }
 
 
+def extracts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The three dashboard extracts built from the landed feeds."""
+    return extracts_of(market.summary_from(spark, root), weather.daily_from(spark, root),
+                       indicators.staged_from(spark, root))
+
+
 def json_elements(df: DataFrame, file: str) -> DataFrame:
     """``(file, position, element)``: each row as a JSON object of all its columns in column
     order, nulls written as null, dates as YYYY-MM-DD, non-ASCII text unescaped."""
@@ -56,20 +70,21 @@ def manifest(counts: DataFrame, as_of: dt.datetime, source: str) -> DataFrame:
         F.lit(source).alias("source"))
 
 
-def export_all(spark: SparkSession, root: str, out: str, as_of: dt.datetime | None = None,
-               source: str = "caravan") -> tuple[DataFrame, DataFrame]:
-    """Write the three extracts as JSON array files and ``meta.json``; returns (elements,
+def write_extracts(spark: SparkSession, parts: dict[str, DataFrame], out: str,
+                   as_of: dt.datetime | None = None, source: str = "caravan"
+                   ) -> tuple[DataFrame, DataFrame]:
+    """Write each extract as a JSON array file and ``meta.json``; returns (elements,
     manifest)."""
     as_of = as_of or dt.datetime.now(dt.UTC)
     if as_of.tzinfo is None:
         as_of = as_of.replace(tzinfo=dt.UTC)
     elements = reduce(DataFrame.unionByName,
-                      [json_elements(df, f) for f, df in extracts(spark, root).items()])
+                      [json_elements(df, f) for f, df in parts.items()])
     elements = elements.checkpoint(eager=True)
-    for f in EXTRACT_FILES:
+    for f in parts:
         write_json_array(elements.where(F.col("file") == f), f"{out}/{f}")
     counts = elements.groupBy("file").agg(F.count(F.lit(1)).alias("n"))
-    files = spark.createDataFrame([(f,) for f in EXTRACT_FILES], "file string")
+    files = spark.createDataFrame([(f,) for f in parts], "file string")
     counts = files.join(counts, "file", "left").select(
         "file", F.coalesce("n", F.lit(0)).cast("long").alias("n"))
     meta = manifest(counts, as_of, source)
@@ -80,6 +95,21 @@ def export_all(spark: SparkSession, root: str, out: str, as_of: dt.datetime | No
     return elements, meta
 
 
+def export_all(spark: SparkSession, root: str, out: str, as_of: dt.datetime | None = None,
+               source: str = "caravan") -> tuple[DataFrame, DataFrame]:
+    """Export the three extracts built from the landed feeds."""
+    return write_extracts(spark, extracts(spark, root), out, as_of, source)
+
+
+def published_or_empty(spark: SparkSession, publisher: "gates.Publisher", table: str,
+                       schema) -> DataFrame:
+    """The last good published version of a table, or an empty table before any publish."""
+    path = publisher.published(table)
+    if path is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def json_extract_export(spark: SparkSession, root: str) -> DataFrame:
     """Write the three extracts and the manifest; return one row per array element."""
     elements, _ = export_all(spark, root, work_dir(spark, "exports"))
@@ -96,14 +126,20 @@ def export_manifest(spark: SparkSession, root: str, as_of: dt.datetime | str | N
 
 
 def nightly_build(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    """The scheduled whole run: land the three feeds, build staging and marts behind the
-    gates, then export the extracts and the manifest. Returns the publish status."""
-    from caravan.plans import loads, weather as wx
+    """The scheduled whole run: land the three feeds into the raw lake, build staging and
+    marts behind the gates, then export the extracts and the manifest from the published
+    (last good) tables. Returns the publish status of the five tables."""
+    from caravan.plans import loads
     work = work_dir(spark, "nightly")
     loads.price_range_backfill(spark, root, lake=f"{work}/raw/prices")
-    wx.weather_payload_load(spark, root, lake=f"{work}/raw")
+    weather.weather_payload_load(spark, root, lake=f"{work}/raw")
     indicators.load_snapshot(spark, root, f"{work}/raw/econ_indicators")
-    status, report = gates.gated_build(spark, root, f"{work}/published", as_of)
+    status, _ = gates.gated_build(spark, root, f"{work}/published", as_of)
     status = status.checkpoint(eager=True)
-    export_all(spark, root, f"{work}/exports")
+    pub = gates.Publisher(spark, f"{work}/published")
+    parts = extracts_of(
+        published_or_empty(spark, pub, "market_summary", schemas.MARKET_SUMMARY),
+        published_or_empty(spark, pub, "weather_daily", schemas.WEATHER_DAILY),
+        published_or_empty(spark, pub, "stg_indicators", schemas.STG_INDICATORS))
+    write_extracts(spark, parts, f"{work}/exports")
     return status

@@ -72,3 +72,14 @@ def test_json_export_files_and_manifest(spark, data_root, scratch):
     assert len(got) == sum(counts.values())
     meta_text = "".join(open(p).read() for p in glob.glob(f"{scratch}/meta.json/part-*"))
     assert json.loads(meta_text)["row_counts"] == counts
+
+
+def test_nightly_build_gates_marts_on_staging(spark, data_root):
+    root = os.path.join(data_root, "sf0.001")
+    status = {r.table_name: r for r in exports.nightly_build(
+        spark, root, as_of="2026-07-01T02:00:00").collect()}
+    assert set(status) == {"stg_prices", "stg_weather", "stg_indicators", "market_summary",
+                           "weather_daily"}
+    for staging, mart in (("stg_prices", "market_summary"), ("stg_weather", "weather_daily")):
+        assert status[mart].built == bool(status[staging].passed)
+        assert status[mart].published == bool(status[mart].built and status[mart].passed)
