@@ -19,12 +19,13 @@ def overwrite_partitions(df: DataFrame, dataset_root: str, partition_column: str
     """Replace exactly the partitions present in ``df``; all others stay. Rerunning the same
     batch gives the same dataset, and an empty batch changes nothing.
 
-    Rows are range-partitioned on the partition value and a hash of the row, so each task
-    writes a contiguous run of partitions (few files per partition), while a partition that
-    holds a large share of the rows is split across several tasks instead of landing on one.
+    Rows are rebalanced by the partition value before the write: each partition is written by
+    one task (one file) when it is of ordinary size, adaptive execution coalesces small ones,
+    and a partition that holds a large share of the rows is split across several tasks
+    instead of landing on one. Unlike a range repartition, this needs no sampling pass over
+    the input.
     """
-    spread = F.xxhash64(*[F.col(c) for c in df.columns])
-    (df.repartitionByRange(F.col(partition_column), spread)
+    (df.hint("rebalance", partition_column)
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_column)
