@@ -9,7 +9,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caravan import schemas
 from caravan.operators import quality as Q
 from caravan.operators.lake import current_version, _write_pointer
 from caravan.plans import indicators, market, weather

@@ -12,7 +12,7 @@ from caravan import schemas
 from caravan.functions.timefmt import date_label, instant_to_local
 from caravan.operators import payloads as P
 from caravan.operators import quality as Q
-from caravan.operators.clean import dedup_readings, keep_best, reading_preference, highest
+from caravan.operators.clean import dedup_readings, keep_best
 from caravan.operators.lake import merge_partitions, save_named_table
 from caravan.operators.serving import (
     attach_label, checked_limit, dense_grid, first_n_with_position, trailing_window,
