@@ -43,3 +43,11 @@ def test_lake_scan_prunes_partitions(spark, data_root, scratch, capsys):
         F.col("date") == "2025-01-05")
     text = plan(one_day, capsys)
     assert re.search(r"PartitionFilters: \[isnotnull\(date", text)
+
+
+def test_history_lookups_push_the_key_into_the_scan(spark, data_root, capsys):
+    root = os.path.join(data_root, "sf0.001")
+    text = plan(weather.city_history(spark, root, "Qarawan", 24), capsys)
+    assert "(city#" in text and "= qarawan)" in text and "TakeOrderedAndProject(limit=24" in text
+    text = plan(market.ticker_history(spark, root, "x000010.sr", 30), capsys)
+    assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(ticker,X000010\.SR\)", text)
