@@ -136,3 +136,11 @@ def write_json_array(elements: DataFrame, path: str, element: str = "element",
         lines = elements.sparkSession.createDataFrame([(0, "[]")], "position long, value string")
     (lines.repartition(1).sortWithinPartitions(position).select("value")
      .write.mode("overwrite").option("encoding", "UTF-8").text(path))
+
+
+def write_json_lines(df: DataFrame, path: str) -> None:
+    """Write rows as UTF-8 JSON Lines, one object per row with all columns in order, nulls
+    kept and dates as YYYY-MM-DD. Every task writes its own part, so this suits extracts of
+    any size; use :func:`write_json_array` only for bounded ones."""
+    (df.write.mode("overwrite").option("ignoreNullFields", "false")
+     .option("dateFormat", "yyyy-MM-dd").option("encoding", "UTF-8").json(path))

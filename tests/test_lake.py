@@ -65,3 +65,14 @@ def test_named_table_round_trip(spark, scratch):
     assert dict(out.dtypes)["observed_at"] == "timestamp_ntz"
     out2 = save_named_table(df.union(df), "caravan_test_weather", scratch)
     assert spark.table("caravan_test_weather").count() == 2 == out2.count()
+
+
+def test_json_lines_keep_nulls_and_dates(spark, scratch):
+    import glob
+    import json
+    from caravan.operators.lake import write_json_lines
+    df = spark.createDataFrame([(dt.date(2026, 7, 1), None, "طاقة")], "d date, v double, s string")
+    write_json_lines(df, f"{scratch}/out")
+    lines = [json.loads(line) for p in glob.glob(f"{scratch}/out/part-*")
+             for line in open(p, encoding="utf-8")]
+    assert lines == [{"d": "2026-07-01", "v": None, "s": "طاقة"}]
