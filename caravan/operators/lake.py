@@ -4,6 +4,7 @@ whole partitions (dynamic partition overwrite) or writes a new folder and moves
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Sequence
 
@@ -67,31 +68,45 @@ def merge_partitions(batch: DataFrame, dataset_root: str, schema: StructType,
         batch.select(partition_column).distinct(), partition_column, "left_semi")
 
 
+def new_version_name() -> str:
+    """A version folder name that sorts by creation time."""
+    return f"v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 def replace_snapshot(df: DataFrame, snapshot_root: str) -> str:
-    """Write a full snapshot into a new version folder and point ``_current`` at it.
+    """Write a full snapshot into a new version folder, then publish it.
 
     Readers that go through :func:`read_snapshot` see either the old or the new version,
     never a mix; rows missing from the new snapshot disappear.
     """
     spark = df.sparkSession
-    version = f"v-{uuid.uuid4().hex[:16]}"
+    version = new_version_name()
     df.write.mode("errorifexists").parquet(f"{snapshot_root}/{version}")
-    _write_pointer(spark, snapshot_root, version)
+    publish_version(spark, snapshot_root, version)
     return f"{snapshot_root}/{version}"
 
 
-def _write_pointer(spark: SparkSession, root: str, version: str) -> None:
-    pointer = spark.createDataFrame([(version,)], "version string")
-    pointer.coalesce(1).write.mode("overwrite").json(f"{root}/_current")
+POINTER_SCHEMA = "published_ns long, version string"
+
+
+def publish_version(spark: SparkSession, root: str, version: str) -> None:
+    """Point readers of ``root`` at the version folder ``version``.
+
+    Publishing appends one record to the ``_published`` log; nothing is overwritten or
+    deleted, so a reader never finds the pointer missing, and the newest record wins.
+    """
+    record = spark.createDataFrame([(time.time_ns(), version)], POINTER_SCHEMA)
+    record.coalesce(1).write.mode("append").json(f"{root}/_published")
 
 
 def current_version(spark: SparkSession, root: str) -> str | None:
-    """The version folder ``_current`` points at, or None before the first publish."""
+    """The version folder most recently published under ``root``, or None before the first."""
     try:
-        rows = spark.read.schema("version string").json(f"{root}/_current").take(1)
+        log = spark.read.schema(POINTER_SCHEMA).json(f"{root}/_published")
+        latest = log.orderBy(F.desc("published_ns"), F.desc("version")).take(1)
     except Exception:
         return None
-    return f"{root}/{rows[0]['version']}" if rows and rows[0]["version"] else None
+    return f"{root}/{latest[0]['version']}" if latest and latest[0]["version"] else None
 
 
 def read_snapshot(spark: SparkSession, root: str, schema: StructType) -> DataFrame | None:
@@ -108,7 +123,7 @@ def save_named_table(df: DataFrame, name: str, root: str) -> DataFrame:
     mixed. Returns the table read back by name.
     """
     spark = df.sparkSession
-    location = f"{root.rstrip('/')}/{name}/v-{uuid.uuid4().hex[:16]}"
+    location = f"{root.rstrip('/')}/{name}/{new_version_name()}"
     df.write.mode("errorifexists").parquet(location)
     if spark.catalog.tableExists(name):
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caravan.operators import quality as Q
-from caravan.operators.lake import current_version, _write_pointer
+from caravan.operators.lake import current_version, publish_version
 from caravan.plans import indicators, market, weather
 from caravan.plans.common import as_local, feeds
 from caravan.session import work_dir
@@ -60,7 +60,7 @@ class Publisher:
         return self.spark.read.schema(df.schema).parquet(path)
 
     def publish(self, table: str, run: str) -> None:
-        _write_pointer(self.spark, f"{self.root}/{table}", run)
+        publish_version(self.spark, f"{self.root}/{table}", run)
 
     def published(self, table: str) -> str | None:
         return current_version(self.spark, f"{self.root}/{table}")
