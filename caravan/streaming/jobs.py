@@ -111,6 +111,10 @@ def upsert_payloads(batch: DataFrame, cities: DataFrame, store_root: str,
        responses seen so far (failover decided on the whole batch).
     3. Replace those batches' readings in the per-date readings store.
     4. Rebuild the lake rows of the touched dates: the reading of the batch fetched last.
+
+    A date whose every reading was withdrawn (its batch failed over once more responses
+    arrived) gets a single marker row with a null city, because replacing a partition needs
+    at least one row; readers skip marker rows.
     """
     spark = batch.sparkSession
     payloads = batch.select(*STORED_PAYLOADS.fieldNames())
@@ -120,18 +124,35 @@ def upsert_payloads(batch: DataFrame, cities: DataFrame, store_root: str,
     new = P.batch_readings(merged.select(*schemas.WEATHER_PAYLOADS.fieldNames()), cities)
     new = new.withColumn("date", date_label("observed_at")).select(*LAKE_READINGS.fieldNames())
     if dataset_exists(spark, readings_root):
-        stored = lake_scan(spark, readings_root, LAKE_READINGS)
+        stored = live_rows(lake_scan(spark, readings_root, LAKE_READINGS))
         old_of_touched = stored.join(touched, "batch_id", "left_semi")
         dates = old_of_touched.select("date").union(new.select("date")).distinct()
         others = stored.join(dates, "date", "left_semi").join(touched, "batch_id", "left_anti")
         rows = others.unionByName(new)
     else:
+        dates = new.select("date").distinct()
         rows = new
-    rows = rows.checkpoint(eager=True)
+    emptied = dates.join(rows.select("date").distinct(), "date", "left_anti")
+    markers = emptied.select(*[F.col("date") if f.name == "date"
+                               else F.lit(None).cast(f.dataType).alias(f.name)
+                               for f in LAKE_READINGS.fields])
+    rows = rows.unionByName(markers).checkpoint(eager=True)
     overwrite_partitions(rows, readings_root)
-    final = keep_best(rows, ["city", "observed_at"],
+    final = keep_best(live_rows(rows), ["city", "observed_at"],
                       [F.col("batch_fetched_at").desc(), F.col("batch_id").desc()])
-    overwrite_partitions(final, lake_root)
+    overwrite_partitions(final.unionByName(rows.where(F.col("city").isNull())), lake_root)
+
+
+def live_rows(lake: DataFrame) -> DataFrame:
+    """Lake rows without the markers of emptied dates."""
+    return lake.where(F.col("city").isNotNull())
+
+
+def read_weather_lake(spark: SparkSession, lake_root: str) -> DataFrame:
+    """The raw weather lake written by the payload stream: one reading per city and hour
+    with its provider and batch."""
+    return live_rows(lake_scan(spark, lake_root, LAKE_READINGS)).select(
+        *READING_COLUMNS, "provider", "batch_id")
 
 
 def run_payload_stream(spark: SparkSession, source_root: str, work: str,
@@ -152,5 +173,4 @@ def weather_payload_stream(spark: SparkSession, root: str) -> DataFrame:
     reading of the batch fetched last, after failover, cutoff and null rules."""
     work = work_dir(spark, "payload_stream")
     lake = run_payload_stream(spark, root, work, read_feed(spark, root, "cities"))
-    return lake_scan(spark, lake, LAKE_READINGS).select(*READING_COLUMNS, "provider",
-                                                         "batch_id")
+    return read_weather_lake(spark, lake)

@@ -57,7 +57,44 @@ def test_payload_stream_equals_batch_merge(spark, data_root, scratch):
     split_feed(root, "weather_payloads", src, 3, "payload_id")
     cities = read_feed(spark, root, "cities")
     lake = jobs.run_payload_stream(spark, src, f"{scratch}/work", cities, max_files_per_trigger=1)
-    got = sorted(spark.read.parquet(lake).select(*jobs.READING_COLUMNS, "provider", "batch_id")
-                 .collect())
+    got = sorted(jobs.read_weather_lake(spark, lake).collect())
     exp = sorted(weather.weather_lake_incremental_merge(spark, root).collect())
     assert got == exp
+
+
+def test_payload_stream_withdraws_a_batch_that_fails_later(spark, scratch):
+    """A poll batch looks healthy after its first response, then a later primary failure
+    with no fallback turns it into a failed batch: its readings must leave the lake."""
+    import datetime as dt
+    import json
+    from caravan import schemas
+
+    def grid(day):
+        return json.dumps({"hourly": {"time": [f"{day}T00:00", f"{day}T01:00"],
+                                      "temperature_2m": [20.0, 21.0],
+                                      "relative_humidity_2m": [1.0, 2.0],
+                                      "wind_speed_10m": [3.0, 4.0]}})
+
+    fetched = dt.datetime(2026, 7, 1, 12, 0, tzinfo=dt.timezone.utc)
+    src = f"{scratch}/src"
+    os.makedirs(src)
+    # Made-up poll responses for the test.
+    first = [(1, 10, "a", "grid", 200, fetched, grid("2026-07-01")),
+             (2, 11, "a", "grid", 200, fetched, grid("2026-06-30"))]
+    later = [(3, 10, "b", "grid", 503, fetched, None)]
+    cities = spark.createDataFrame([("a",), ("b",)], "city string")
+    def land(rows, name):
+        out = f"{scratch}/landing-{name}"
+        spark.createDataFrame(rows, schemas.WEATHER_PAYLOADS).coalesce(1).write.parquet(out)
+        part = [p for p in os.listdir(out) if p.startswith("part-")][0]
+        os.link(f"{out}/{part}", f"{src}/{name}")
+
+    land(first, "weather_payloads-0.parquet")
+    work = f"{scratch}/work"
+    lake = jobs.run_payload_stream(spark, src, work, cities)
+    assert jobs.read_weather_lake(spark, lake).count() == 4
+    land(later, "weather_payloads-1.parquet")
+    jobs.run_payload_stream(spark, src, work, cities)
+    rows = jobs.read_weather_lake(spark, lake).collect()
+    assert sorted((r.batch_id, r.observed_at) for r in rows) == [
+        (11, dt.datetime(2026, 6, 30, 0)), (11, dt.datetime(2026, 6, 30, 1))]
