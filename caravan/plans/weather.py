@@ -155,21 +155,23 @@ def city_history_batch(spark: SparkSession, root: str, n: int = 24) -> DataFrame
 
 
 def weather_hourly_coverage_approx(spark: SparkSession, root: str,
-                                   relative_error: float = 0.02) -> DataFrame:
+                                   distinct_error: float = 0.01,
+                                   quantile_accuracy: int = 10_000) -> DataFrame:
     """Per landed date: exact rows, approximate distinct cities and city-hours, and an
     approximate median temperature, for monitoring lakes too large for exact distincts.
 
-    HyperLogLog++ sketches and a quantile summary are merged across tasks, so no date's rows
-    ever meet in one place.
+    Distinct counts are HyperLogLog++ sketches with relative standard deviation
+    ``distinct_error``; the median comes from a quantile summary whose rank error is at most
+    1 / ``quantile_accuracy`` of the date's rows. Sketches are merged across tasks, so no
+    date's rows ever meet in one place.
     """
     (obs,) = feeds(spark, root, "weather_obs")
-    accuracy = int(max(1.0, 1.0 / (relative_error / 2)))
     return obs.groupBy("date").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("city", rsd=relative_error).alias("cities"),
-        F.approx_count_distinct(F.struct("city", "observed_at"), rsd=relative_error)
+        F.approx_count_distinct("city", rsd=distinct_error).alias("cities"),
+        F.approx_count_distinct(F.struct("city", "observed_at"), rsd=distinct_error)
         .alias("city_hours"),
-        F.percentile_approx("temperature_c", 0.5, accuracy * 50).alias("median_temperature_c"))
+        F.percentile_approx("temperature_c", 0.5, quantile_accuracy).alias("median_temperature_c"))
 
 
 def materialize_table(spark: SparkSession, root: str, name: str = "stg_weather") -> DataFrame:

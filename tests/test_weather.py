@@ -71,3 +71,24 @@ def test_daily_mean_half_rounds_away_from_zero(spark):
             (dt.datetime(2026, 7, 1, 3), "b", -0.05, 1.0, 1.0, "grid", f, "x")]
     got = {r.city: r.avg_temperature_c for r in daily_rollup(obs(spark, rows)).collect()}
     assert got == {"a": 25.3, "b": -0.1}
+
+
+def test_coverage_approx_within_its_error_bounds(spark, data_root):
+    root = os.path.join(data_root, "sf0.01")
+    got = {r.date: r for r in weather.weather_hourly_coverage_approx(spark, root).collect()}
+    con = duckdb.connect()
+    con.execute(f"create view w as select * from '{root}/weather_obs.parquet'")
+    exp = con.execute("""select date, count(*), count(distinct city),
+                                count(distinct (city, observed_at)), count(temperature_c)
+                         from w group by date""").fetchall()
+    assert len(got) == len(exp)
+    for date, rows, cities, city_hours, with_temp in exp:
+        g = got[date]
+        assert g.rows == rows
+        assert abs(g.cities - cities) <= 0.05 * cities
+        assert abs(g.city_hours - city_hours) <= 0.05 * city_hours
+        below, at_or_below = con.execute(
+            "select count(*) filter (where temperature_c < $m), count(*) filter (where temperature_c <= $m) "
+            "from w where date = $d and temperature_c is not null",
+            {"m": g.median_temperature_c, "d": date}).fetchall()[0]
+        assert below - 0.01 * rows <= with_temp / 2 <= at_or_below + 0.01 * rows
