@@ -234,3 +234,28 @@ def ticker_history_batch(spark: SparkSession, root: str, n: int = 30) -> DataFra
 def check_violating_rows(spark: SparkSession, root: str) -> DataFrame:
     """Staged price rows whose close is zero or negative; none means the check passes."""
     return staged_from(spark, root).where(F.col("close_price") <= 0)
+
+
+def price_gap_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per staged ticker: first and last trading day, days with a bar, and the market's
+    trading days in between that have no bar (halts and missing deliveries).
+
+    The market calendar is the set of days any catalog ticker traded. Each calendar day gets
+    its 1-based index (distributed positions), so a ticker's span in trading days is the
+    difference of two indexes found by equi-joins: no ticker is paired with every day.
+    """
+    staged = staged_from(spark, root)
+    days = with_position(staged.select("trade_date").distinct(),
+                         [F.col("trade_date").asc()], "day_index")
+    spans = staged.groupBy("ticker").agg(
+        F.min("trade_date").alias("first_day"), F.max("trade_date").alias("last_day"),
+        F.count(F.lit(1)).alias("days_traded"))
+    first = days.select(F.col("trade_date").alias("first_day"),
+                        F.col("day_index").alias("first_index"))
+    last = days.select(F.col("trade_date").alias("last_day"),
+                       F.col("day_index").alias("last_index"))
+    joined = spans.join(first, "first_day").join(last, "last_day")
+    return joined.select(
+        "ticker", "first_day", "last_day", F.col("days_traded").cast("long"),
+        (F.col("last_index") - F.col("first_index") + 1 - F.col("days_traded")).cast("long")
+        .alias("missing_days"))

@@ -104,3 +104,18 @@ def test_summary_does_not_depend_on_partitioning(spark, data_root):
     b = sorted(market.build_market_summary(market.stage_prices(
         b_bars, spark.read.parquet(f"{root}/tickers.parquet"))).collect())
     assert a == b
+
+
+def test_price_gap_report_matches_brute_force(spark, data_root):
+    root = os.path.join(data_root, "sf0.01")
+    staged = market.staged_from(spark, root).toPandas()
+    calendar = sorted(staged.trade_date.unique())
+    expected = {}
+    for ticker, g in staged.groupby("ticker"):
+        first, last = g.trade_date.min(), g.trade_date.max()
+        span = sum(1 for d in calendar if first <= d <= last)
+        expected[ticker] = (first, last, len(g), span - len(g))
+    got = {r.ticker: (r.first_day, r.last_day, r.days_traded, r.missing_days)
+           for r in market.price_gap_report(spark, root).collect()}
+    assert got == expected
+    assert any(v[3] > 0 for v in got.values())
