@@ -299,3 +299,19 @@ def weather_failover_rate(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(F.col("outcome") == "failed").alias("failed_batches"),
     ).withColumn("failover_share", F.round(
         (F.col("fallback_batches") + F.col("failed_batches")) / F.col("batches"), 4))
+
+
+def weather_city_gap_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per city of the staged weather: first and last hour with a reading, hours with a
+    reading, and the hours in between without one, to find stations that stop reporting.
+
+    One partial aggregate per task, so the hot city costs one row per task.
+    """
+    staged = staged_from(spark, root)
+    spans = staged.groupBy("city").agg(
+        F.min("observed_at").alias("first_hour"), F.max("observed_at").alias("last_hour"),
+        F.count(F.lit(1)).alias("hours_reported"))
+    span_hours = F.timestamp_diff("HOUR", F.col("first_hour"), F.col("last_hour")) + 1
+    return spans.select("city", "first_hour", "last_hour",
+                        F.col("hours_reported").cast("long"),
+                        (span_hours - F.col("hours_reported")).cast("long").alias("missing_hours"))

@@ -92,3 +92,16 @@ def test_coverage_approx_within_its_error_bounds(spark, data_root):
             "from w where date = $d and temperature_c is not null",
             {"m": g.median_temperature_c, "d": date}).fetchall()[0]
         assert below - 0.01 * rows <= with_temp / 2 <= at_or_below + 0.01 * rows
+
+
+def test_city_gap_report_matches_brute_force(spark, data_root):
+    root = os.path.join(data_root, "sf0.01")
+    staged = weather.staged_from(spark, root).toPandas()
+    expected = {}
+    for city, g in staged.groupby("city"):
+        first, last = g.observed_at.min(), g.observed_at.max()
+        hours = int((last - first).total_seconds() // 3600) + 1
+        expected[city] = (first.to_pydatetime(), last.to_pydatetime(), len(g), hours - len(g))
+    got = {r.city: (r.first_hour, r.last_hour, r.hours_reported, r.missing_hours)
+           for r in weather.weather_city_gap_report(spark, root).collect()}
+    assert got == expected
