@@ -54,16 +54,24 @@ def lowest_text(c: str) -> Column:
 
 # Deduplication order of landed price bars: highest volume, then highest close, open, high and
 # low, then the latest landing; the remaining columns make the order total.
+def raw_values(*columns: str) -> list[Column]:
+    """Final tie-breakers on the raw values, where NaN and null differ (NaN sorts highest),
+    so that rows that are not identical never tie."""
+    return [F.col(c).desc_nulls_last() for c in columns]
+
+
 def bar_preference() -> list[Column]:
     return [highest("volume"), highest("close"), highest("open"), highest("high"),
             highest("low"), F.col("fetched_at").desc_nulls_last(),
-            lowest_text("date"), lowest_text("company"), lowest_text("sector")]
+            lowest_text("date"), lowest_text("company"), lowest_text("sector"),
+            *raw_values("volume", "close", "open", "high", "low")]
 
 # Deduplication order of landed weather readings: the newest landing, then the greatest
 # temperature, humidity and wind (nulls lowest), then the provider.
 def reading_preference() -> list[Column]:
     return [F.col("fetched_at").desc_nulls_last(), highest("temperature_c"),
-            highest("humidity_pct"), highest("wind_speed_kmh"), lowest_text("provider")]
+            highest("humidity_pct"), highest("wind_speed_kmh"), lowest_text("provider"),
+            *raw_values("temperature_c", "humidity_pct", "wind_speed_kmh")]
 
 
 def dedup_bars(bars: DataFrame) -> DataFrame:

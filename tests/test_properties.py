@@ -57,3 +57,12 @@ def test_reading_dedup_ignores_order_and_partitioning(spark, rows):
     a = dedup_readings(spark.createDataFrame(full, schemas.WEATHER_OBS).repartition(1)).collect()
     b = dedup_readings(spark.createDataFrame(full[::-1], schemas.WEATHER_OBS).repartition(4)).collect()
     assert canon(a) == canon(b)
+
+
+def test_nan_and_null_do_not_tie(spark):
+    h, f = dt.datetime(2026, 7, 1, 1), dt.datetime(2026, 7, 1, 6)
+    rows = [(h, "a", None, None, None, "grid", f, "2026-07-01"),
+            (h, "a", None, None, float("nan"), "grid", f, "2026-07-01")]
+    a = dedup_readings(spark.createDataFrame(rows, schemas.WEATHER_OBS).repartition(1)).collect()
+    b = dedup_readings(spark.createDataFrame(rows[::-1], schemas.WEATHER_OBS).repartition(2)).collect()
+    assert canon(a) == canon(b) and len(a) == 1
