@@ -66,3 +66,26 @@ def test_nan_and_null_do_not_tie(spark):
     a = dedup_readings(spark.createDataFrame(rows, schemas.WEATHER_OBS).repartition(1)).collect()
     b = dedup_readings(spark.createDataFrame(rows[::-1], schemas.WEATHER_OBS).repartition(2)).collect()
     assert canon(a) == canon(b) and len(a) == 1
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(first=reading_rows(), second=reading_rows())
+def test_merge_order_does_not_matter(spark, first, second):
+    import tempfile
+    from caravan.operators.clean import reading_preference
+    from caravan.operators.lake import merge_partitions
+    from caravan.sources.lake import lake_scan
+
+    def frame(rows):
+        full = [(h, c, t, hu, w, p, f, str(h.date())) for h, c, t, hu, w, p, f in rows]
+        return spark.createDataFrame(full, schemas.WEATHER_OBS)
+
+    def merged(a, b):
+        lake = tempfile.mkdtemp(prefix="caravan-prop-") + "/lake"
+        for batch in (a, b, b):
+            merge_partitions(frame(batch), lake, schemas.WEATHER_OBS, ["city", "observed_at"],
+                             reading_preference())
+        return canon(lake_scan(spark, lake, schemas.WEATHER_OBS).collect())
+
+    expected = canon(dedup_readings(frame(first + second)).collect())
+    assert merged(first, second) == expected == merged(second, first)
