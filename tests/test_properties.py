@@ -89,3 +89,80 @@ def test_merge_order_does_not_matter(spark, first, second):
 
     expected = canon(dedup_readings(frame(first + second)).collect())
     assert merged(first, second) == expected == merged(second, first)
+
+
+def _records():
+    date = st.sampled_from(["2024", "1999", "QIII", "", "0", "12a", " 2020", "２０２０", None])
+    value = st.sampled_from([None, 1.5, -2.0, 0.0, "absent"])
+    return st.lists(st.tuples(date, value), max_size=6)
+
+
+def _envelope_body(records, shape):
+    import json
+    recs = []
+    for d, v in records:
+        r = {"indicator": {"id": "X.Y"}}
+        if d is not None:
+            r["date"] = d
+        if v != "absent":
+            r["value"] = v
+        recs.append(r)
+    return json.dumps({"full": [{"page": 1}, recs], "meta_only": [{"page": 1}],
+                       "null_records": [{"page": 1}, None]}[shape])
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(records=_records(), shape=st.sampled_from(["full", "full", "meta_only", "null_records"]))
+def test_envelope_records_match_brute_force(spark, records, shape):
+    from caravan.functions import jsonpath as J
+    from caravan.operators.normalize import envelope_records
+    body = _envelope_body(records, shape)
+    df = (spark.createDataFrame([(1, 1, "X.Y", body)], "payload_id long, run_id long, indicator_code string, body string")
+          .withColumn("doc", J.parse("body")))
+    got = sorted((r.year, r.value) for r in envelope_records(df).collect())
+    expected = []
+    if shape == "full":
+        for d, v in records:
+            if v not in (None, "absent") and d and d.isascii() and d.isdigit():
+                expected.append((int(d), float(v)))
+    assert got == sorted(expected)
+
+
+def _entries():
+    key = st.sampled_from(["with", "with", "null", "without"])
+    wind = st.sampled_from(["absent", None, 0.0, 1.0, 2.5, 3.2])
+    hum = st.sampled_from(["absent", 40.0])
+    return st.lists(st.tuples(key, wind, hum), max_size=5)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(entries=_entries(), max_hours=st.sampled_from([1, 3]))
+def test_nested_series_match_brute_force(spark, entries, max_hours):
+    import json
+    from caravan.functions import jsonpath as J
+    from caravan.operators.normalize import nested_series
+    series = []
+    for i, (key, wind, hum) in enumerate(entries):
+        details = {"air_pressure_at_sea_level": 1000.0}
+        if key == "with":
+            details["air_temperature"] = 20.0 + i
+        elif key == "null":
+            details["air_temperature"] = None
+        if wind != "absent":
+            details["wind_speed"] = wind
+        if hum != "absent":
+            details["relative_humidity"] = hum
+        series.append({"time": f"2026-07-01T{i:02d}:00:00Z", "data": {"instant": {"details": details}}})
+    body = json.dumps({"properties": {"timeseries": series}})
+    df = (spark.createDataFrame([(1, "a", body)], "payload_id long, city string, body string")
+          .withColumn("doc", J.parse("body")))
+    got = sorted((r.observed_at.hour, r.temperature_c, r.humidity_pct, r.wind_speed_kmh)
+                 for r in nested_series(df, max_hours).collect())
+    expected = []
+    for i, (key, wind, hum) in enumerate(entries[:max_hours]):
+        if key == "without":
+            continue
+        temp = 20.0 + i if key == "with" else None
+        w = 0.0 if wind in ("absent", None) else round(wind * 3.6, 1)
+        expected.append((i + 3, temp, None if hum == "absent" else hum, w))
+    assert got == sorted(expected, key=lambda t: (t[0],))
