@@ -239,6 +239,17 @@ def lake_rows(readings: DataFrame) -> DataFrame:
         *LAKE_READINGS.fieldNames())
 
 
+def quarantine_failed_batches(classified: DataFrame, path: str) -> None:
+    """Keep aside the poll batches that yield nothing, with the reason, and beside them the
+    responses of those batches that failed (one row per response, not a list per batch)."""
+    batches = (P.failover_decisions(classified).where(F.col("outcome") == "failed")
+               .withColumn("reason", F.lit("primary failed and no usable fallback")))
+    batches.write.mode("overwrite").parquet(f"{path}/batches")
+    (classified.where(~F.col("ok")).join(batches.select("batch_id"), "batch_id", "left_semi")
+     .select("batch_id", "payload_id", "city", "provider", "status", "fetched_at", "reason")
+     .write.mode("overwrite").parquet(f"{path}/responses"))
+
+
 def weather_payload_load(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
     """Hourly readings per poll batch after failover, cutoff and null rules.
 
@@ -249,9 +260,7 @@ def weather_payload_load(spark: SparkSession, root: str, lake: str | None = None
     out = lake or work_dir(spark, "weather_lake")
     payloads, cities = feeds(spark, root, "weather_payloads", "cities")
     classified = P.parsed_payloads(payloads).persist()
-    decisions = P.failover_decisions(classified)
-    decisions.where(F.col("outcome") == "failed").write.mode("overwrite").parquet(
-        f"{out}/_quarantine_batches")
+    quarantine_failed_batches(classified, f"{out}/_quarantine_batches")
     readings = P.batch_readings(payloads, cities, classified).checkpoint(eager=True)
     classified.unpersist()
     if readings.isEmpty():
