@@ -4,7 +4,7 @@
     python -m caravan backfill --root <landed feeds> --lake <raw price lake> --start D --end D
     python -m caravan export   --root <landed feeds> --out <folder>
     python -m caravan stream-weather --root <landed feeds> --staged <folder> --daily <folder>
-                                     --checkpoint <folder>
+                                     --checkpoint <folder> [--every "1 hour"]
 
 Each command uses the active session (spark-submit's) or starts a local one, and writes
 below ``spark.checkpoint.dir`` where it needs working space.
@@ -37,6 +37,7 @@ def main(argv: list[str] | None = None) -> None:
     stream.add_argument("--staged", required=True)
     stream.add_argument("--daily", default=None)
     stream.add_argument("--checkpoint", required=True)
+    stream.add_argument("--every", default=None, help='keep running, e.g. "1 hour"')
     args = parser.parse_args(argv)
 
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
@@ -58,7 +59,8 @@ def main(argv: list[str] | None = None) -> None:
         meta.show(truncate=False)
     elif args.command == "stream-weather":
         from caravan.streaming.jobs import run_weather_ingest
-        run_weather_ingest(spark, args.root, args.staged, args.checkpoint, args.daily)
+        run_weather_ingest(spark, args.root, args.staged, args.checkpoint, args.daily,
+                           every=args.every)
 
 
 if __name__ == "__main__":

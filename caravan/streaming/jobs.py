@@ -53,23 +53,30 @@ def upsert_hourly(batch: DataFrame, staged_root: str, daily_root: str | None = N
         overwrite_partitions(daily.select(*DAILY_LAKE.fieldNames()), daily_root)
 
 
-def _run(stream: DataFrame, process, checkpoint: str) -> None:
-    query = (stream.writeStream.foreachBatch(process)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+def _run(stream: DataFrame, process, checkpoint: str, every: str | None = None) -> None:
+    """Run a foreachBatch stream: by default process everything available and stop (a
+    scheduled run); with ``every`` (such as "1 hour") keep running on that interval."""
+    writer = (stream.writeStream.foreachBatch(process)
+              .option("checkpointLocation", checkpoint))
+    if every:
+        writer = writer.trigger(processingTime=every)
+    else:
+        writer = writer.trigger(availableNow=True)
+    writer.start().awaitTermination()
 
 
 def run_weather_ingest(spark: SparkSession, source_root: str, staged_root: str,
                        checkpoint: str, daily_root: str | None = None,
-                       max_files_per_trigger: int | None = None) -> None:
-    """Process every landed weather file not yet seen, then stop (restartable)."""
+                       max_files_per_trigger: int | None = None,
+                       every: str | None = None) -> None:
+    """Process every landed weather file not yet seen, then stop; or, with ``every``, keep
+    processing new files on that interval. Restartable from the checkpoint."""
     stream = stream_feed(spark, source_root, "weather_obs", max_files_per_trigger)
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         upsert_hourly(batch, staged_root, daily_root)
 
-    _run(stream, process, checkpoint)
+    _run(stream, process, checkpoint, every)
 
 
 def read_staged(spark: SparkSession, staged_root: str) -> DataFrame:
@@ -156,15 +163,17 @@ def read_weather_lake(spark: SparkSession, lake_root: str) -> DataFrame:
 
 
 def run_payload_stream(spark: SparkSession, source_root: str, work: str,
-                       cities: DataFrame, max_files_per_trigger: int | None = None) -> str:
-    """Process every stored response file not yet seen into the raw weather lake."""
+                       cities: DataFrame, max_files_per_trigger: int | None = None,
+                       every: str | None = None) -> str:
+    """Process every stored response file not yet seen into the raw weather lake (or keep
+    doing so on the ``every`` interval)."""
     stream = stream_feed(spark, source_root, "weather_payloads", max_files_per_trigger)
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         upsert_payloads(batch, cities, f"{work}/payloads", f"{work}/readings",
                         f"{work}/weather")
 
-    _run(stream, process, f"{work}/_checkpoint")
+    _run(stream, process, f"{work}/_checkpoint", every)
     return f"{work}/weather"
 
 
