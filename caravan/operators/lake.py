@@ -8,6 +8,7 @@ import time
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -34,11 +35,12 @@ def overwrite_partitions(df: DataFrame, dataset_root: str, partition_column: str
 
 
 def dataset_exists(spark: SparkSession, path: str) -> bool:
-    """True when a Parquet dataset can be read at ``path``."""
+    """True when a Parquet dataset can be read at ``path`` (False when the path is missing or
+    holds no data files yet)."""
     try:
         spark.read.parquet(path).schema
         return True
-    except Exception:
+    except AnalysisException:
         return False
 
 
@@ -104,7 +106,7 @@ def current_version(spark: SparkSession, root: str) -> str | None:
     try:
         log = spark.read.schema(POINTER_SCHEMA).json(f"{root}/_published")
         latest = log.orderBy(F.desc("published_ns"), F.desc("version")).take(1)
-    except Exception:
+    except AnalysisException:
         return None
     return f"{root}/{latest[0]['version']}" if latest and latest[0]["version"] else None
 
