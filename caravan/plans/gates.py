@@ -4,6 +4,7 @@ catalogs, and publishing that only moves readers to tables whose checks pass."""
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,34 +77,47 @@ def gated_build(spark: SparkSession, root: str, publish_root: str, as_of=None,
     as_of = as_local(as_of)
     run = run or f"run-{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S%f}"
     pub = Publisher(spark, publish_root)
-    status, reports = [], []
 
-    def stage(name, df, checks):
-        table = pub.write_candidate(df, name, run)
+    def stage(name, build, checks):
+        table = pub.write_candidate(build(), name, run)
         report = Q.run_checks(table, name, checks).cache()
-        reports.append(report)
         passed = Q.all_passed(report)
         if passed:
             pub.publish(name, run)
-        status.append((name, True, passed, passed))
-        return table, passed
-
-    prices, prices_ok = stage("stg_prices", market.staged_from(spark, root),
-                              market.price_checks(as_of))
-    wx, wx_ok = stage("stg_weather", weather.staged_from(spark, root),
-                      weather.weather_checks(as_of))
-    stage("stg_indicators", indicators.staged_from(spark, root), indicators.indicator_checks())
-    if prices_ok:
-        stage("market_summary", market.build_market_summary(prices), market.summary_checks())
-    else:
-        status.append(("market_summary", False, None, False))
-    if wx_ok:
-        stage("weather_daily", weather.daily_rollup(wx), weather.daily_checks())
-    else:
-        status.append(("weather_daily", False, None, False))
+        return name, table, report, passed
+
+    # Independent branches run as concurrent Spark jobs; each mart waits for its staging.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        staged = list(pool.map(lambda args: stage(*args), [
+            ("stg_prices", lambda: market.staged_from(spark, root), market.price_checks(as_of)),
+            ("stg_weather", lambda: weather.staged_from(spark, root),
+             weather.weather_checks(as_of)),
+            ("stg_indicators", lambda: indicators.staged_from(spark, root),
+             indicators.indicator_checks()),
+        ]))
+        by_name = {name: (table, passed) for name, table, _, passed in staged}
+        marts = []
+        for mart, source, build, checks in [
+                ("market_summary", "stg_prices", market.build_market_summary,
+                 market.summary_checks()),
+                ("weather_daily", "stg_weather", weather.daily_rollup, weather.daily_checks())]:
+            table, passed = by_name[source]
+            if passed:
+                marts.append(pool.submit(stage, mart, lambda b=build, t=table: b(t), checks))
+        built = [f.result() for f in marts]
+
+    results = {name: (passed, report) for name, _, report, passed in staged + built}
+    status = []
+    for name in ("stg_prices", "stg_weather", "stg_indicators", "market_summary",
+                 "weather_daily"):
+        if name in results:
+            passed = results[name][0]
+            status.append((name, True, passed, passed))
+        else:
+            status.append((name, False, None, False))
     status_df = spark.createDataFrame(
         status, "table_name string, built boolean, passed boolean, published boolean")
-    return status_df, _union(reports)
+    return status_df, _union([report for _, report in results.values()])
 
 
 def gated_publish(spark: SparkSession, root: str, as_of=None) -> DataFrame:
