@@ -4,6 +4,7 @@ the scheduled whole run."""
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -131,9 +132,15 @@ def nightly_build(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     (last good) tables. Returns the publish status of the five tables."""
     from caravan.plans import loads
     work = work_dir(spark, "nightly")
-    loads.price_range_backfill(spark, root, lake=f"{work}/raw/prices")
-    weather.weather_payload_load(spark, root, lake=f"{work}/raw")
-    indicators.load_snapshot(spark, root, f"{work}/raw/econ_indicators")
+    # The three feeds load independently, as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        landed = [
+            pool.submit(loads.price_range_backfill, spark, root, lake=f"{work}/raw/prices"),
+            pool.submit(weather.weather_payload_load, spark, root, lake=f"{work}/raw"),
+            pool.submit(indicators.load_snapshot, spark, root, f"{work}/raw/econ_indicators"),
+        ]
+        for f in landed:
+            f.result()
     status, _ = gates.gated_build(spark, root, f"{work}/published", as_of)
     status = status.checkpoint(eager=True)
     pub = gates.Publisher(spark, f"{work}/published")
