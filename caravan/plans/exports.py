@@ -14,7 +14,7 @@ from caravan import schemas
 from caravan.operators.lake import write_json_array
 from caravan.operators.serving import attach_label, trailing_window, with_position
 from caravan.plans import gates, indicators, market, weather
-from caravan.plans.common import feeds
+from caravan.plans.common import feeds, materialized
 from caravan.session import work_dir
 
 EXTRACT_FILES = ("market_summary.json", "weather_daily.json", "econ.json")
@@ -50,7 +50,8 @@ def extracts_of(summary: DataFrame, daily: DataFrame, stg_indicators: DataFrame
 
 def extracts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The three dashboard extracts built from the landed feeds."""
-    return extracts_of(market.summary_from(spark, root), weather.daily_from(spark, root),
+    return extracts_of(materialized(market.summary_from(spark, root)),
+                       materialized(weather.daily_from(spark, root)),
                        indicators.staged_from(spark, root))
 
 
