@@ -166,3 +166,40 @@ def test_nested_series_match_brute_force(spark, entries, max_hours):
         w = 0.0 if wind in ("absent", None) else round(wind * 3.6, 1)
         expected.append((i + 3, temp, None if hum == "absent" else hum, w))
     assert got == sorted(expected, key=lambda t: (t[0],))
+
+
+def _series():
+    day = st.integers(min_value=0, max_value=9)
+    close = st.sampled_from([-1.0, 0.0, 5.0, 10.0, 10.0, 12.5])
+    return st.lists(st.tuples(st.sampled_from(["A", "B", "C"]), day, close), min_size=1,
+                    max_size=15, unique_by=lambda t: (t[0], t[1]))
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=_series())
+def test_period_change_and_movers_match_brute_force(spark, rows):
+    from caravan.operators.timeseries import period_change, top_movers
+    base = dt.date(2026, 7, 1)
+    staged = spark.createDataFrame(
+        [(base + dt.timedelta(days=d), t, f"Co {t}", "S", c, 1) for t, d, c in rows],
+        "trade_date date, ticker string, company string, sector string, close_price double, volume long")
+    got = sorted((r.trade_date, r.ticker, r.prev_close, r.change_pct)
+                 for r in period_change(staged).collect())
+    expected, changes = [], {}
+    for t in {r[0] for r in rows}:
+        series = sorted((d, c) for tt, d, c in rows if tt == t)
+        for (d0, c0), (d1, c1) in zip(series, series[1:]):
+            if c0 > 0:
+                pct = (c1 - c0) / c0 * 100
+                expected.append((base + dt.timedelta(days=d1), t, c0, pct))
+                changes.setdefault(d1, []).append((pct, f"Co {t}"))
+    assert got == sorted(expected)
+    movers = {r.trade_date: (r.top_gainer, r.top_gainer_change_pct, r.top_loser,
+                             r.top_loser_change_pct)
+              for r in top_movers(period_change(staged)).collect()}
+    want = {}
+    for d, cs in changes.items():
+        g = min(cs, key=lambda x: (-x[0], x[1]))
+        lo = min(cs, key=lambda x: (x[0], x[1]))
+        want[base + dt.timedelta(days=d)] = (g[1], g[0], lo[1], lo[0])
+    assert movers == want
