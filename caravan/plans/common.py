@@ -27,6 +27,16 @@ def report_load(job: str, rows: DataFrame, **fields) -> dict:
     return profile
 
 
+def log_checks(report: DataFrame) -> list:
+    """Run a check report (a handful of rows), log each check, and return the rows."""
+    rows = report.collect()
+    for r in rows:
+        (log.info if r["passed"] else log.warning)(
+            "check %s.%s(%s): %s failures", r["table_name"], r["check"], r["column"] or "*",
+            r["failures"])
+    return rows
+
+
 def now_local() -> dt.datetime:
     """The current local wall time (UTC+3), without zone."""
     return (dt.datetime.now(dt.UTC) + dt.timedelta(hours=LOCAL_UTC_OFFSET_HOURS)).replace(

@@ -15,7 +15,7 @@ from caravan.operators.normalize import envelope_records
 from caravan.operators.payloads import classify
 from caravan.operators.serving import labels_for, with_position
 from caravan.operators.timeseries import latest_per_key
-from caravan.plans.common import feeds, report_load, write_table
+from caravan.plans.common import feeds, log_checks, report_load, write_table
 from caravan.session import work_dir
 
 
@@ -106,7 +106,7 @@ def indicator_build(spark: SparkSession, root: str, run_id=None) -> DataFrame:
     work = work_dir(spark, "indicators")
     snapshot = load_snapshot(spark, root, f"{work}/raw_indicators", run_id)
     table = write_table(snapshot, f"{work}/stg_indicators")
-    Q.run_checks(table, "stg_indicators", indicator_checks()).collect()
+    log_checks(Q.run_checks(table, "stg_indicators", indicator_checks()))
     return table
 
 

@@ -27,7 +27,7 @@ from caravan.operators.serving import (
 from caravan.operators.timeseries import (
     newest_per_key, period_change, sector_daily_summary, top_movers,
 )
-from caravan.plans.common import as_local, feeds, materialized, write_table
+from caravan.plans.common import as_local, feeds, log_checks, materialized, write_table
 from caravan.session import work_dir
 
 def summary_order() -> list:
@@ -107,7 +107,7 @@ def run_market_summary(spark: SparkSession, staged: DataFrame, out: str
 def price_staging_build(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Staged daily prices, written to the job's folder with their nine checks run."""
     table, report = run_price_staging(spark, root, work_dir(spark, "stg_prices"), as_of)
-    report.collect()
+    log_checks(report)
     return table
 
 
@@ -115,7 +115,7 @@ def market_summary_build(spark: SparkSession, root: str) -> DataFrame:
     """The market summary mart, written to the job's folder with its three checks run."""
     table, report = run_market_summary(spark, staged_from(spark, root),
                                        work_dir(spark, "market_summary"))
-    report.collect()
+    log_checks(report)
     return table
 
 

@@ -19,7 +19,9 @@ from caravan.operators.serving import (
     with_position,
 )
 from caravan.operators.timeseries import daily_rollup, newest_per_key
-from caravan.plans.common import as_local, feeds, materialized, report_load, write_table
+from caravan.plans.common import (
+    as_local, feeds, log_checks, materialized, report_load, write_table,
+)
 from caravan.session import work_dir
 
 READING_COLUMNS = schemas.HOURLY_READINGS.fieldNames()
@@ -95,7 +97,7 @@ def run_weather_daily(spark: SparkSession, staged: DataFrame, out: str
 def weather_staging_build(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Staged hourly weather, written to the job's folder with its six checks run."""
     table, report = run_weather_staging(spark, root, work_dir(spark, "stg_weather"), as_of)
-    report.collect()
+    log_checks(report)
     return table
 
 
@@ -103,7 +105,7 @@ def weather_daily_build(spark: SparkSession, root: str) -> DataFrame:
     """The daily weather roll-up, written to the job's folder with its three checks run."""
     table, report = run_weather_daily(spark, staged_from(spark, root),
                                       work_dir(spark, "weather_daily"))
-    report.collect()
+    log_checks(report)
     return table
 
 
