@@ -59,12 +59,6 @@ def feeds(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     return [read_feed(spark, root, n) for n in names]
 
 
-def materialized(df: DataFrame) -> DataFrame:
-    """A small derived table (a mart) written once to the checkpoint folder, so a query that
-    needs both its rows and a scalar over them (its latest day) does not build it twice."""
-    return df.checkpoint(eager=True)
-
-
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write a built table to a new folder and return it read back from there."""
     df.write.mode("errorifexists").parquet(path)

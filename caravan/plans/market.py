@@ -27,7 +27,7 @@ from caravan.operators.serving import (
 from caravan.operators.timeseries import (
     newest_per_key, period_change, sector_daily_summary, top_movers,
 )
-from caravan.plans.common import as_local, feeds, log_checks, materialized, write_table
+from caravan.plans.common import as_local, feeds, log_checks, write_table
 from caravan.session import work_dir
 
 def summary_order() -> list:
@@ -162,7 +162,7 @@ def market_summary_window(spark: SparkSession, root: str, start: str | None = No
     The date filter is applied after the change computation, so the first day of the window
     compares with the last close before it. Without dates, the last 30 days of the data.
     """
-    summary = materialized(summary_from(spark, root))
+    summary = summary_from(spark, root)
     if start is None or end is None:
         latest = summary.agg(F.max("trade_date")).scalar()
         return summary.where(F.col("trade_date") >= F.date_sub(latest, 29))
@@ -183,21 +183,20 @@ def latest_summary(spark: SparkSession, root: str, limit: int = 50) -> DataFrame
 
 def market_trailing_extract(spark: SparkSession, root: str, days: int = 14) -> DataFrame:
     """Summary rows within ``days`` days of the mart's latest day, in published order."""
-    return with_position(trailing_window(materialized(summary_from(spark, root)), "trade_date",
-                                         days),
+    return with_position(trailing_window(summary_from(spark, root), "trade_date", days),
                          summary_order())
 
 
 def latest_session_sector_volume(spark: SparkSession, root: str) -> DataFrame:
     """Total volume by sector on the latest session, also in millions at 1 decimal."""
-    latest = latest_only(materialized(summary_from(spark, root)), "trade_date")
+    latest = latest_only(summary_from(spark, root), "trade_date")
     return latest.select("trade_date", "sector", "total_volume",
                          millions("total_volume", 1).alias("volume_millions"))
 
 
 def latest_session_movers(spark: SparkSession, root: str) -> DataFrame:
     """Top gainer and loser per sector on the latest session with display text."""
-    latest = latest_only(materialized(summary_from(spark, root)), "trade_date")
+    latest = latest_only(summary_from(spark, root), "trade_date")
     return latest.select(
         "trade_date", "sector", "top_gainer", "top_gainer_change_pct",
         signed_percent("top_gainer_change_pct").alias("gainer_display"),

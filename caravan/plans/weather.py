@@ -19,9 +19,7 @@ from caravan.operators.serving import (
     with_position,
 )
 from caravan.operators.timeseries import daily_rollup, newest_per_key
-from caravan.plans.common import (
-    as_local, feeds, log_checks, materialized, report_load, write_table,
-)
+from caravan.plans.common import as_local, feeds, log_checks, report_load, write_table
 from caravan.session import work_dir
 
 READING_COLUMNS = schemas.HOURLY_READINGS.fieldNames()
@@ -69,7 +67,7 @@ def daily_from(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trailing_from(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
-    return trailing_window(materialized(daily_from(spark, root)), "obs_date", days)
+    return trailing_window(daily_from(spark, root), "obs_date", days)
 
 
 def daily_order() -> list:
