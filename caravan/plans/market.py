@@ -259,3 +259,12 @@ def price_gap_report(spark: SparkSession, root: str) -> DataFrame:
         "ticker", "first_day", "last_day", F.col("days_traded").cast("long"),
         (F.col("last_index") - F.col("first_index") + 1 - F.col("days_traded")).cast("long")
         .alias("missing_days"))
+
+
+def sector_volume_history(spark: SparkSession, root: str) -> DataFrame:
+    """Total traded volume and tickers per sector and trading day over the whole staged
+    history, every staged bar counted (unlike the summary, which counts only bars with a
+    previous close). Partial aggregation before the shuffle on (trade_date, sector)."""
+    return staged_from(spark, root).groupBy("trade_date", "sector").agg(
+        F.sum("volume").cast("long").alias("total_volume"),
+        F.count(F.lit(1)).alias("tickers"))

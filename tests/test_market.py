@@ -119,3 +119,12 @@ def test_price_gap_report_matches_brute_force(spark, data_root):
            for r in market.price_gap_report(spark, root).collect()}
     assert got == expected
     assert any(v[3] > 0 for v in got.values())
+
+
+def test_sector_volume_history_matches_sql(spark, data_root):
+    root = os.path.join(data_root, "sf0.01")
+    got = sorted(tuple(r) for r in market.sector_volume_history(spark, root).collect())
+    exp = sorted(duck(root).execute(
+        "select trade_date, sector, cast(sum(volume) as bigint), count(*) from stg_prices "
+        "group by all").fetchall())
+    assert got == exp
