@@ -324,3 +324,33 @@ def weather_city_gap_report(spark: SparkSession, root: str) -> DataFrame:
     return spans.select("city", "first_hour", "last_hour",
                         F.col("hours_reported").cast("long"),
                         (span_hours - F.col("hours_reported")).cast("long").alias("missing_hours"))
+
+
+def provider_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """Per city and hour that both providers reported: each provider's newest landed reading
+    and the differences (fallback minus primary), to judge the fallback's quality.
+
+    Readings are first reduced to one per (city, hour, provider) (newest landing wins), then
+    the two providers meet in one hash aggregate per (city, hour): no join, no pairs.
+    """
+    (obs,) = feeds(spark, root, "weather_obs")
+    newest = keep_best(obs, ["city", "observed_at", "provider"],
+                       [F.col("fetched_at").desc_nulls_last(),
+                        F.col("temperature_c").desc_nulls_last(),
+                        F.col("humidity_pct").desc_nulls_last(),
+                        F.col("wind_speed_kmh").desc_nulls_last()])
+
+    def of(provider: str, column: str):
+        return F.max(F.when(F.col("provider") == provider, F.col(column)))
+
+    both = newest.groupBy("city", "observed_at").agg(
+        F.count_if(F.col("provider") == P.PRIMARY).alias("_grid"),
+        F.count_if(F.col("provider") == P.FALLBACK).alias("_point"),
+        *[of(p, c).alias(f"{p}_{c}") for p in (P.PRIMARY, P.FALLBACK)
+          for c in ("temperature_c", "humidity_pct", "wind_speed_kmh")])
+    both = both.where((F.col("_grid") > 0) & (F.col("_point") > 0))
+    return both.select(
+        "city", "observed_at", "grid_temperature_c", "point_temperature_c",
+        (F.col("point_temperature_c") - F.col("grid_temperature_c")).alias("temperature_diff"),
+        (F.col("point_humidity_pct") - F.col("grid_humidity_pct")).alias("humidity_diff"),
+        (F.col("point_wind_speed_kmh") - F.col("grid_wind_speed_kmh")).alias("wind_diff"))

@@ -105,3 +105,26 @@ def test_city_gap_report_matches_brute_force(spark, data_root):
     got = {r.city: (r.first_hour, r.last_hour, r.hours_reported, r.missing_hours)
            for r in weather.weather_city_gap_report(spark, root).collect()}
     assert got == expected
+
+
+def test_provider_agreement_matches_sql(spark, data_root):
+    root = os.path.join(data_root, "sf0.1")
+    got = [tuple(r) for r in weather.provider_agreement(spark, root).collect()]
+    con = duckdb.connect()
+    exp = con.execute(f"""
+        with newest as (
+            select * from (select *, row_number() over (
+                partition by city, observed_at, provider
+                order by fetched_at desc, temperature_c desc nulls last,
+                         humidity_pct desc nulls last, wind_speed_kmh desc nulls last) as rn
+                from '{root}/weather_obs.parquet') where rn = 1)
+        select g.city, g.observed_at, g.temperature_c, p.temperature_c,
+               p.temperature_c - g.temperature_c, p.humidity_pct - g.humidity_pct,
+               p.wind_speed_kmh - g.wind_speed_kmh
+        from newest g join newest p on g.city = p.city and g.observed_at = p.observed_at
+        where g.provider = 'grid' and p.provider = 'point'""").fetchall()
+    assert len(got) == len(exp) and len(got) > 0
+    want = {(r[0], r[1]): r for r in exp}
+    for g in got:
+        e = want[(g[0], g[1])]
+        assert all((x is None and y is None) or same((x,), (y,)) for x, y in zip(g, e)), (g, e)
