@@ -1,0 +1,16 @@
+"""Bringing the texts of candidate pairs together for verification."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from caravan.llm.scratch import Scratch
+
+
+def texts_of(pairs: DataFrame, docs: DataFrame, scratch: Scratch) -> DataFrame:
+    """``(id, text)`` of the documents named in ``pairs(a, b)``, each once. ``docs`` has the
+    columns ``id`` and ``text``."""
+    named = scratch.table(
+        pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct())
+    return scratch.table(docs.join(named, "id", "left_semi").dropDuplicates(["id"]))
