@@ -7,11 +7,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
+from pyspark.sql.types import DoubleType
 
 from caravan.llm.components import connected_components
 from caravan.llm.pairs import texts_of
 from caravan.llm.scratch import Scratch
-from caravan.llm.words import Words, mix
+from caravan.llm.words import Words, in_parts, mix
 
 SIMILARITY = 0.8
 TREES = 10
@@ -35,7 +36,7 @@ def signatures(trees: int, lengths: list[int]):
     depth = max(lengths)
     seeds = mix(np.arange(1, trees * depth + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
-    @arrow_udf("struct<shingles:bigint, keys:array<bigint>>")
+    @in_parts
     def signature(texts: pa.Array) -> pa.Array:
         hashes, first = Words(texts).shingles()
         some = np.flatnonzero(np.diff(first) > 0)
@@ -58,11 +59,11 @@ def signatures(trees: int, lengths: list[int]):
                                          pa.array(keys.reshape(-1).view(np.int64)))
         return pa.StructArray.from_arrays([pa.array(whole), lists], ["shingles", "keys"])
 
-    return signature
+    return arrow_udf(lambda texts: signature(texts), "struct<shingles:bigint, keys:array<bigint>>")
 
 
-@arrow_udf("double")
-def jaccard(one: pa.Array, other: pa.Array) -> pa.Array:
+@in_parts
+def _jaccard(one: pa.Array, other: pa.Array) -> pa.Array:
     """The Jaccard similarity of the sets of word shingles of two texts."""
     (a, at), (b, bt) = Words(one).shingles(), Words(other).shingles()
     out = np.zeros(len(one))
@@ -73,6 +74,9 @@ def jaccard(one: pa.Array, other: pa.Array) -> pa.Array:
     return pa.array(out)
 
 
+jaccard = arrow_udf(lambda one, other: _jaccard(one, other), DoubleType())
+
+
 def near_duplicate_classes(docs: DataFrame, id: str = "doc_id", text: str = "text",
                            similarity: float = SIMILARITY, trees: int = TREES,
                            depth: int = DEPTH, recall: float = RECALL) -> DataFrame:

@@ -8,10 +8,12 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 SHINGLE = 5
 BLOCK = 1 << 20  # bytes hashed at once
+PART = 1 << 22  # bytes of text turned into words at once
 
 _WORD = np.zeros(256, bool)
 _WORD[128:] = True
@@ -49,6 +51,19 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[at[0]:at[-1]], at - at[0]
 
 
+def in_parts(work):
+    """``work`` on text columns, done for a few megabytes of text at a time, which bounds the
+    memory that its intermediate arrays take however large the texts of an Arrow batch are."""
+    def done(*columns: pa.Array) -> pa.Array:
+        size = sum(pc.binary_length(c).fill_null(0).to_numpy() for c in columns)
+        cuts = np.flatnonzero(np.diff(np.cumsum(size) // PART)) + 1
+        cuts = [0, *cuts.tolist(), len(size)]
+        return pa.concat_arrays([work(*(c.slice(a, b - a) for c in columns))
+                                 for a, b in zip(cuts, cuts[1:])])
+
+    return done
+
+
 class Words:
     """The hashed words of a batch: ``hashes``, the byte range of each word in its text, and
     ``first``, where each text's words start (one entry more than texts)."""
