@@ -10,7 +10,6 @@ from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import DoubleType
 
 from caravan.llm.components import connected_components
-from caravan.llm.pairs import texts_of
 from caravan.llm.scratch import Scratch
 from caravan.llm.words import Words, in_parts, mix
 
@@ -111,8 +110,8 @@ def near_duplicate_classes(docs: DataFrame, id: str = "doc_id", text: str = "tex
         shared = meetings.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
         meetings = scratch.table(meetings.join(shared, "key"))
 
-        texts = texts_of(meetings.select(F.col("id").alias("a"), F.col("id").alias("b")),
-                         rows, scratch)
+        meeting = scratch.table(meetings.select("id").distinct())
+        texts = scratch.table(rows.join(meeting, "id", "left_semi").dropDuplicates(["id"]))
         links, tried, unlinked = copies, copies, meetings
         while True:
             leaders = scratch.table(_most_central(meetings))

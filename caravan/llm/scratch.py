@@ -19,18 +19,25 @@ class Scratch:
         self.spark = spark
         self.job = job
         self.root = work_dir(spark, job)
-        self._tables = 0
+        self._tables: list[DataFrame] = []
 
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *_) -> None:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.root)
-        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+        self._delete(self.root)
 
     def table(self, df: DataFrame) -> DataFrame:
-        self._tables += 1
-        return _written(df, f"{self.root}/{self._tables}")
+        self._tables.append(_written(df, f"{self.root}/{len(self._tables)}"))
+        return self._tables[-1]
+
+    def drop(self, table: DataFrame) -> None:
+        """Remove a table of this run that nothing reads any more."""
+        self._delete(f"{self.root}/{[t is table for t in self._tables].index(True)}")
+
+    def _delete(self, path: str) -> None:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 
     def result(self, df: DataFrame) -> DataFrame:
         return _written(df, work_dir(self.spark, f"{self.job}-result"))
