@@ -24,6 +24,7 @@ def main(argv: list[str] | None = None) -> None:
     nightly = sub.add_parser("nightly", help="loads, gated builds, extracts and manifest")
     nightly.add_argument("--root", required=True)
     nightly.add_argument("--as-of", default=None)
+    nightly.add_argument("--home", default=None, help="lake, published tables and extracts")
     backfill = sub.add_parser("backfill", help="load an inclusive date range of price bars")
     backfill.add_argument("--root", required=True)
     backfill.add_argument("--lake", required=True)
@@ -48,7 +49,7 @@ def main(argv: list[str] | None = None) -> None:
 
     if args.command == "nightly":
         from caravan.plans.exports import nightly_build
-        nightly_build(spark, args.root, args.as_of).show(truncate=False)
+        nightly_build(spark, args.root, args.as_of, args.home).show(truncate=False)
     elif args.command == "backfill":
         from caravan.plans.loads import price_range_backfill
         price_range_backfill(spark, args.root, args.start, args.end, lake=args.lake).orderBy(

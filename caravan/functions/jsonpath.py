@@ -14,8 +14,17 @@ from caravan.functions.numeric import col_
 
 
 def parse(body: Column | str) -> Column:
-    """The parsed document, or null when the text is null or not valid JSON."""
-    return F.try_parse_json(col_(body))
+    """The parsed document, or null when the text is null or not one valid JSON value.
+
+    The parser stops after the first value and ignores what follows, so the text is parsed as
+    the only member of an object and as the only element of an array: text that closes the one
+    early cannot close the other. Objects that repeat a key parse when the session sets
+    ``spark.sql.variant.allowDuplicateKeys``; the last value then counts.
+    """
+    text = col_(body)
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    element = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.when(element.isNotNull(), F.try_variant_get(member, "$.v", "variant"))
 
 
 def get(doc: Column | str, path: str, type_: str) -> Column:

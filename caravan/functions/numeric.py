@@ -30,14 +30,14 @@ def round_half_away(c: Column | str, digits: int) -> Column:
     return F.round(col_(c), digits) + F.lit(0.0)
 
 
-def exact_mean(c: Column | str, digits: int) -> Column:
+def exact_mean(c: Column | str, digits: int, scale: int = 6) -> Column:
     """Mean of a measured value, rounded to ``digits`` with halves away from zero.
 
     Readings are summed as decimals, so a mean that is exactly on a half (25.25) rounds the
     same way whatever the order of summation; a double sum could land on 25.2499999.
-    Nulls are skipped; all nulls give null.
+    ``scale`` is the number of decimals that are summed. Nulls are skipped; all nulls give null.
     """
-    as_decimal = col_(c).cast("decimal(24,6)")
+    as_decimal = col_(c).cast(f"decimal({scale + 18},{scale})")
     return F.round(F.avg(as_decimal), digits).cast("double") + F.lit(0.0)
 
 

@@ -47,27 +47,34 @@ def dataset_exists(spark: SparkSession, path: str) -> bool:
 def merge_partitions(batch: DataFrame, dataset_root: str, schema: StructType,
                      keys: Sequence[str], order: Sequence[Column],
                      partition_column: str = "date") -> DataFrame:
-    """Merge ``batch`` into the partitions it touches: per key, the first row under ``order``
-    among the stored rows and the batch wins. Untouched partitions are not read or written.
+    """Merge ``batch`` into the partitions it touches: per partition and key, the first row under
+    ``order`` among the stored rows and the batch wins. Untouched partitions are not written.
 
-    Only the touched partitions are read (a semi-join on the partition label, which Spark
-    turns into partition pruning). When stored rows take part, the merged rows are
+    The lowest and highest label of the batch bound the partitions that are read, whatever the
+    batch's plan is, and a semi-join picks the touched ones among them. When stored rows take part, the merged rows are
     checkpointed before the overwrite, which cuts the lineage and lets the job replace the
     folders it just read. Returns the rows of the touched partitions, read back.
     """
     spark = batch.sparkSession
     cols = schema.fieldNames()
     batch = batch.select(*cols)
+    keys = list(dict.fromkeys([*keys, partition_column]))
+    touched = batch.select(partition_column).distinct()
+    low, high = batch.agg(F.min(partition_column), F.max(partition_column)).first()
+
+    def in_lake() -> DataFrame:
+        return (lake_scan(spark, dataset_root, schema, partition_column)
+                .where(F.col(partition_column).between(low, high))
+                .join(touched, partition_column, "left_semi"))
+
+    if low is None:
+        return batch.limit(0)
     if dataset_exists(spark, dataset_root):
-        touched = batch.select(partition_column).distinct()
-        stored = lake_scan(spark, dataset_root, schema, partition_column).join(
-            touched, partition_column, "left_semi")
-        merged = keep_best(stored.unionByName(batch), keys, order).checkpoint(eager=True)
+        merged = keep_best(in_lake().unionByName(batch), keys, order).checkpoint(eager=True)
     else:
         merged = keep_best(batch, keys, order)
     overwrite_partitions(merged, dataset_root, partition_column)
-    return lake_scan(spark, dataset_root, schema, partition_column).join(
-        batch.select(partition_column).distinct(), partition_column, "left_semi")
+    return in_lake()
 
 
 def new_version_name() -> str:
@@ -143,6 +150,7 @@ def write_json_array(elements: DataFrame, path: str, element: str = "element",
     For bounded extracts: the array is one file, so one task writes it, streaming the sorted
     rows (the sort spills to disk if needed) rather than building the text in memory.
     """
+    spark = elements.sparkSession
     n = elements.count()
     lines = elements.select(
         F.col(position),
@@ -150,9 +158,26 @@ def write_json_array(elements: DataFrame, path: str, element: str = "element",
                  F.col(element),
                  F.when(F.col(position) == n, F.lit("]")).otherwise(F.lit(""))).alias("value"))
     if n == 0:
-        lines = elements.sparkSession.createDataFrame([(0, "[]")], "position long, value string")
-    (lines.repartition(1).sortWithinPartitions(position).select("value")
-     .write.mode("overwrite").option("encoding", "UTF-8").text(path))
+        lines = spark.createDataFrame([(0, "[]")], "position long, value string")
+    write_text_file(lines.repartition(1).sortWithinPartitions(position).select("value"), path)
+
+
+def write_text_file(lines: DataFrame, path: str) -> None:
+    """Write the lines of one partition as a single file named ``path``, in place of an older
+    one. The file is written beside it first and renamed when complete, so that readers never
+    see half of it."""
+    spark = lines.sparkSession
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    parts = f"{path}-{uuid.uuid4().hex[:12]}"
+    lines.write.text(parts)
+    fs = hadoop.Path(parts).getFileSystem(spark._jsc.hadoopConfiguration())
+    (part,) = fs.globStatus(hadoop.Path(f"{parts}/part-*"))
+    replace = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    replace[0] = getattr(hadoop.Options, "Rename").OVERWRITE
+    target = fs.makeQualified(hadoop.Path(path))
+    hadoop.FileContext.getFileContext(target.toUri(), spark._jsc.hadoopConfiguration()).rename(
+        part.getPath(), target, replace)
+    fs.delete(hadoop.Path(parts), True)
 
 
 def write_json_lines(df: DataFrame, path: str) -> None:

@@ -36,20 +36,20 @@ def wide_to_long(wide: DataFrame, catalog: DataFrame, date_column: str = "Date")
     Field names are lower-cased, company and sector come from the catalog (inner join, so
     tickers missing on either side are skipped), rows whose close is null or NaN are dropped
     and volume becomes a whole number. The reshape is a projection (``stack``), not a shuffle;
-    only the small catalog join remains. An empty or single-level frame gives an empty
+    only the small catalog join remains. A field without a column for a ticker is null. An empty or single-level frame gives an empty
     nine-column result.
     """
-    tickers = sorted(t for t, fields in wide_columns(wide.columns).items()
-                     if set(fields) == set(PRICE_FIELDS))
+    tickers = sorted(wide_columns(wide.columns))
     empty = wide.sparkSession.createDataFrame([], RAW_PRICES)
     if not tickers:
         return empty
 
-    def q(name: str) -> str:
-        return f"`{name}`"
+    def value(field: str, ticker: str) -> str:
+        name = f"{field}_{ticker}"
+        return f"cast({f'`{name}`' if name in wide.columns else 'null'} as double)"
 
     stack_args = ", ".join(
-        f"'{t}', " + ", ".join(f"cast({q(f + '_' + t)} as double)" for f in PRICE_FIELDS)
+        f"'{t}', " + ", ".join(value(f, t) for f in PRICE_FIELDS)
         for t in tickers)
     long = wide.select(
         F.col(date_column).cast("date").alias("trade_date"),
@@ -125,7 +125,7 @@ def envelope_records(payloads: DataFrame, doc: str = "doc") -> DataFrame:
     date = J.get("r", "$.date", "string")
     value = J.get("r", "$.value", "double")
     return (exploded.select(*keep, date.alias("_date"), value.alias("value"))
-            .where(F.col("value").isNotNull() & F.col("_date").rlike("^[0-9]+$"))
+            .where(F.col("value").isNotNull() & F.col("_date").rlike(r"\A[0-9]+\z"))
             .withColumn("year", F.col("_date").try_cast("int"))
             .where(F.col("year").isNotNull())
             .drop("_date"))

@@ -10,25 +10,22 @@ from pyspark.sql import functions as F
 from caravan.functions.display import normalize_lang
 
 
-def with_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
-    """Adds a 1-based ``position`` in ``order`` without funnelling rows through one task.
+def with_position(df: DataFrame, lead: str, order: Sequence[Column],
+                  name: str = "position") -> DataFrame:
+    """Adds a 1-based ``position`` in ``order``, whose first entry sorts by the column ``lead``.
 
-    The rows are range-partitioned and sorted once; each row's position is its index inside
-    its sorted partition plus the number of rows in all earlier partitions. The partition
-    counts (one row per partition) are the only thing combined, and both uses of the sorted
-    data read the same shuffle output, so they agree.
+    A row's position is the number of rows with an earlier ``lead`` plus its rank among those
+    with its own. Only the counts, one row per value of ``lead`` (a date or a code), pass through
+    one task, and the result depends on no partitioning.
     """
-    part_bits = 33  # monotonically_increasing_id keeps the partition index above bit 33
-    s = (df.orderBy(*order)
-         .withColumn("_pid", F.spark_partition_id())
-         .withColumn("_mid", F.monotonically_increasing_id()))
-    counts = s.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), part_bits)
-    out = (s.join(F.broadcast(offsets.select("_pid", "_off")), "_pid")
-           .withColumn(name, (F.col("_off") + local + 1).cast("long")))
-    return out.select(name, *df.columns)
+    earlier = Window.orderBy(order[0]).rowsBetween(Window.unboundedPreceding, -1)
+    before = (df.groupBy(lead).agg(F.count(F.lit(1)).alias("_n"))
+              .withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+              .select(F.col(lead).alias("_lead"), "_before"))
+    rank = F.row_number().over(Window.partitionBy(lead).orderBy(*order))
+    return (df.withColumn("_rank", rank).join(before, F.col(lead).eqNullSafe(F.col("_lead")))
+            .withColumn(name, (F.col("_before") + F.col("_rank")).cast("long"))
+            .select(name, *df.columns))
 
 
 def first_n_with_position(df: DataFrame, order: Sequence[Column], n: int,

@@ -62,10 +62,10 @@ def sector_daily_summary(changes: DataFrame) -> DataFrame:
     return (changes.groupBy("trade_date", "sector")
             .agg(F.count("ticker").alias("tickers"),
                  F.sum("volume").cast("long").alias("total_volume"),
-                 F.avg("change_pct").alias("avg_change_pct"),
+                 exact_mean("change_pct", 2, scale=14).alias("avg_change_pct"),
                  *movers_aggs())
             .select("trade_date", "sector", "tickers", "total_volume",
-                    round_half_away("avg_change_pct", 2).alias("avg_change_pct"),
+                    "avg_change_pct",
                     "top_gainer",
                     round_half_away("top_gainer_change_pct", 2).alias("top_gainer_change_pct"),
                     "top_loser",

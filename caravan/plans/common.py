@@ -20,7 +20,8 @@ def report_load(job: str, rows: DataFrame, **fields) -> dict:
     fixed fields such as the path. One aggregate over rows that are already materialised."""
     aggs = [F.count(F.lit(1)).alias("rows")]
     for name, (kind, column) in fields.pop("measures", {}).items():
-        aggs.append((F.count_distinct(column) if kind == "distinct" else F.max(column)).alias(name))
+        measure = {"distinct": F.count_distinct, "max": F.max, "count": F.count}[kind]
+        aggs.append(measure(column).alias(name))
     profile = rows.agg(*aggs).first().asDict()
     profile.update(fields)
     log.info("%s: %s", job, profile)

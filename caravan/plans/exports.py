@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caravan import schemas
-from caravan.operators.lake import write_json_array
+from caravan.operators.lake import write_json_array, write_text_file
 from caravan.operators.serving import attach_label, trailing_window, with_position
 from caravan.plans import gates, indicators, market, weather
 from caravan.plans.common import feeds
@@ -39,10 +39,10 @@ def extracts_of(summary: DataFrame, daily: DataFrame, stg_indicators: DataFrame
     indicator values since 2000."""
     return {
         "market_summary.json": with_position(trailing_window(summary, "trade_date", 14),
-                                             market.summary_order()),
+                                             "trade_date", market.summary_order()),
         "weather_daily.json": with_position(trailing_window(daily, "obs_date", 7),
-                                            weather.daily_order()),
-        "econ.json": with_position(stg_indicators.where(F.col("year") >= 2000),
+                                            "obs_date", weather.daily_order()),
+        "econ.json": with_position(stg_indicators.where(F.col("year") >= 2000), "indicator_code",
                                    [F.col("indicator_code").asc_nulls_last(),
                                     F.col("year").asc_nulls_last()]),
     }
@@ -89,10 +89,10 @@ def write_extracts(spark: SparkSession, parts: dict[str, DataFrame], out: str,
     counts = files.join(counts, "file", "left").select(
         "file", F.coalesce("n", F.lit(0)).cast("long").alias("n"))
     meta = manifest(counts, as_of, source)
-    meta.select(F.to_json(F.struct(
+    stated = meta.select(F.to_json(F.struct(
         F.date_format(F.col("updated_at"), "yyyy-MM-dd'T'HH:mm:ssXXX").alias("updated_at"),
-        "row_counts", "source")).alias("value")).coalesce(1).write.mode("overwrite").text(
-        f"{out}/meta.json")
+        "row_counts", "source")).alias("value")).coalesce(1)
+    write_text_file(stated, f"{out}/meta.json")
     return elements, meta
 
 
@@ -102,13 +102,16 @@ def export_all(spark: SparkSession, root: str, out: str, as_of: dt.datetime | No
     return write_extracts(spark, extracts(spark, root), out, as_of, source)
 
 
-def published_or_empty(spark: SparkSession, publisher: "gates.Publisher", table: str,
-                       schema) -> DataFrame:
-    """The last good published version of a table, or an empty table before any publish."""
-    path = publisher.published(table)
-    if path is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+def published_extracts(spark: SparkSession, publisher: gates.Publisher) -> dict[str, DataFrame]:
+    """The extracts of the tables that have a published version; the others are left out, so
+    that their files from earlier runs stay."""
+    files = {"market_summary.json": ("market_summary", schemas.MARKET_SUMMARY),
+             "weather_daily.json": ("weather_daily", schemas.WEATHER_DAILY),
+             "econ.json": ("stg_indicators", schemas.STG_INDICATORS)}
+    paths = {file: publisher.published(table) for file, (table, _) in files.items()}
+    tables = [spark.read.schema(schema).parquet(paths[file]) if paths[file]
+              else spark.createDataFrame([], schema) for file, (_, schema) in files.items()]
+    return {file: df for file, df in extracts_of(*tables).items() if paths[file]}
 
 
 def json_extract_export(spark: SparkSession, root: str) -> DataFrame:
@@ -126,12 +129,15 @@ def export_manifest(spark: SparkSession, root: str, as_of: dt.datetime | str | N
     return meta
 
 
-def nightly_build(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+def nightly_build(spark: SparkSession, root: str, as_of=None, home: str | None = None
+                  ) -> DataFrame:
     """The scheduled whole run: land the three feeds into the raw lake, build staging and
     marts behind the gates, then export the extracts and the manifest from the published
-    (last good) tables. Returns the publish status of the five tables."""
+    (last good) tables. ``home`` keeps the lake, the published tables and the extracts from run
+    to run; without it the run has a folder of its own. Returns the publish status of the five
+    tables."""
     from caravan.plans import loads
-    work = work_dir(spark, "nightly")
+    work = home or work_dir(spark, "nightly")
     # The three feeds load independently, as concurrent Spark jobs.
     with ThreadPoolExecutor(max_workers=3) as pool:
         landed = [
@@ -144,9 +150,7 @@ def nightly_build(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     status, _ = gates.gated_build(spark, root, f"{work}/published", as_of)
     status = status.checkpoint(eager=True)
     pub = gates.Publisher(spark, f"{work}/published")
-    parts = extracts_of(
-        published_or_empty(spark, pub, "market_summary", schemas.MARKET_SUMMARY),
-        published_or_empty(spark, pub, "weather_daily", schemas.WEATHER_DAILY),
-        published_or_empty(spark, pub, "stg_indicators", schemas.STG_INDICATORS))
-    write_extracts(spark, parts, f"{work}/exports")
+    parts = published_extracts(spark, pub)
+    if parts:
+        write_extracts(spark, parts, f"{work}/exports")
     return status

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from caravan.operators import quality as Q
 from caravan.operators.lake import current_version, publish_version
 from caravan.plans import indicators, market, weather
-from caravan.plans.common import as_local, feeds
+from caravan.plans.common import as_local, feeds, log_checks
 from caravan.session import work_dir
 
 RAW_TABLES = ["tickers", "price_bars", "cities", "weather_obs", "weather_payloads",
@@ -120,9 +120,16 @@ def gated_build(spark: SparkSession, root: str, publish_root: str, as_of=None,
     return status_df, _union([report for _, report in results.values()])
 
 
-def gated_publish(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    """Per built table: whether it was built, passed its checks and was published."""
-    status, _ = gated_build(spark, root, work_dir(spark, "published"), as_of)
+def gated_publish(spark: SparkSession, root: str, as_of=None,
+                  publish_root: str | None = None) -> DataFrame:
+    """Per built table: whether it was built, passed its checks and was published.
+
+    ``publish_root`` keeps the published versions from run to run, so that a table whose checks
+    fail stays at its last good version; without it the run has a folder of its own. Every check's
+    outcome is logged.
+    """
+    status, report = gated_build(spark, root, publish_root or work_dir(spark, "published"), as_of)
+    log_checks(report)
     return status
 
 

@@ -124,7 +124,7 @@ def latest_indicator_values(spark: SparkSession, root: str) -> DataFrame:
 def indicator_since_extract(spark: SparkSession, root: str, year: int = 2000) -> DataFrame:
     """Staged values from ``year`` on, by code then year, with positions."""
     order = [F.col("indicator_code").asc_nulls_last(), F.col("year").asc_nulls_last()]
-    return with_position(since_from(spark, root, year), order)
+    return with_position(since_from(spark, root, year), "indicator_code", order)
 
 
 def kpi_format(spark: SparkSession, root: str, lang: str = "en") -> DataFrame:

@@ -160,19 +160,23 @@ def market_summary_window(spark: SparkSession, root: str, start: str | None = No
     """Summary rows of a date window; previous closes still come from the full history.
 
     The date filter is applied after the change computation, so the first day of the window
-    compares with the last close before it. Without dates, the last 30 days of the data.
+    compares with the last close before it. Each date given is a bound of its own; without
+    either, the last 30 days of the data.
     """
     summary = summary_from(spark, root)
-    if start is None or end is None:
+    if start is None and end is None:
         latest = summary.agg(F.max("trade_date")).scalar()
         return summary.where(F.col("trade_date") >= F.date_sub(latest, 29))
-    return summary.where(F.col("trade_date").between(F.lit(start).cast("date"),
-                                                     F.lit(end).cast("date")))
+    if start is not None:
+        summary = summary.where(F.col("trade_date") >= F.lit(start).cast("date"))
+    if end is not None:
+        summary = summary.where(F.col("trade_date") <= F.lit(end).cast("date"))
+    return summary
 
 
 def market_summary_ordered(spark: SparkSession, root: str) -> DataFrame:
     """The whole summary with its published position: newest day first, sectors A-Z."""
-    return with_position(summary_from(spark, root), summary_order())
+    return with_position(summary_from(spark, root), "trade_date", summary_order())
 
 
 def latest_summary(spark: SparkSession, root: str, limit: int = 50) -> DataFrame:
@@ -184,7 +188,7 @@ def latest_summary(spark: SparkSession, root: str, limit: int = 50) -> DataFrame
 def market_trailing_extract(spark: SparkSession, root: str, days: int = 14) -> DataFrame:
     """Summary rows within ``days`` days of the mart's latest day, in published order."""
     return with_position(trailing_window(summary_from(spark, root), "trade_date", days),
-                         summary_order())
+                         "trade_date", summary_order())
 
 
 def latest_session_sector_volume(spark: SparkSession, root: str) -> DataFrame:
@@ -245,7 +249,7 @@ def price_gap_report(spark: SparkSession, root: str) -> DataFrame:
     difference of two indexes found by equi-joins: no ticker is paired with every day.
     """
     staged = staged_from(spark, root)
-    days = with_position(staged.select("trade_date").distinct(),
+    days = with_position(staged.select("trade_date").distinct(), "trade_date",
                          [F.col("trade_date").asc()], "day_index")
     spans = staged.groupBy("ticker").agg(
         F.min("trade_date").alias("first_day"), F.max("trade_date").alias("last_day"),

@@ -13,7 +13,7 @@ from caravan.functions.timefmt import date_label, instant_to_local
 from caravan.operators import payloads as P
 from caravan.operators import quality as Q
 from caravan.operators.clean import dedup_readings, keep_best
-from caravan.operators.lake import merge_partitions, save_named_table
+from caravan.operators.lake import merge_partitions, overwrite_partitions, save_named_table
 from caravan.operators.serving import (
     attach_label, checked_limit, dense_grid, first_n_with_position, trailing_window,
     with_position,
@@ -116,7 +116,7 @@ def weather_obs_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 def weather_trailing_extract(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
     """Daily rows within ``days`` days of the latest day, by date then city."""
-    return with_position(trailing_from(spark, root, days), daily_order())
+    return with_position(trailing_from(spark, root, days), "obs_date", daily_order())
 
 
 def dense_series_grid(spark: SparkSession, root: str) -> DataFrame:
@@ -241,13 +241,15 @@ def lake_rows(readings: DataFrame) -> DataFrame:
 
 def quarantine_failed_batches(classified: DataFrame, path: str) -> None:
     """Keep aside the poll batches that yield nothing, with the reason, and beside them the
-    responses of those batches that failed (one row per response, not a list per batch)."""
+    responses of those batches that failed (one row per response, not a list per batch). Both
+    are partitioned by batch: loading a batch again replaces its rows, and others stay."""
     batches = (P.failover_decisions(classified).where(F.col("outcome") == "failed")
                .withColumn("reason", F.lit("primary failed and no usable fallback")))
-    batches.write.mode("overwrite").parquet(f"{path}/batches")
-    (classified.where(~F.col("ok")).join(batches.select("batch_id"), "batch_id", "left_semi")
-     .select("batch_id", "payload_id", "city", "provider", "status", "fetched_at", "reason")
-     .write.mode("overwrite").parquet(f"{path}/responses"))
+    overwrite_partitions(batches, f"{path}/batches", "batch_id")
+    overwrite_partitions(
+        classified.where(~F.col("ok")).join(batches.select("batch_id"), "batch_id", "left_semi")
+        .select("batch_id", "payload_id", "city", "provider", "status", "fetched_at", "reason"),
+        f"{path}/responses", "batch_id")
 
 
 def weather_payload_load(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
@@ -267,7 +269,9 @@ def weather_payload_load(spark: SparkSession, root: str, lake: str | None = None
         raise RuntimeError("weather load: no poll batch yielded a reading")
     report_load("weather_payload_load", readings, path=f"{out}/weather",
                 measures={"cities": ("distinct", "city"), "batches": ("distinct", "batch_id"),
-                          "latest_observation": ("max", "observed_at")})
+                          "latest_observation": ("max", "observed_at"),
+                          **{f"{p}_rows": ("count", F.when(F.col("provider") == p, 1))
+                             for p in (P.PRIMARY, P.FALLBACK)}})
     merge_partitions(lake_rows(readings), f"{out}/weather", LAKE_READINGS,
                      ["city", "observed_at"],
                      [F.col("batch_fetched_at").desc(), F.col("batch_id").desc()])
@@ -275,10 +279,17 @@ def weather_payload_load(spark: SparkSession, root: str, lake: str | None = None
 
 
 def weather_lake_incremental_merge(spark: SparkSession, root: str) -> DataFrame:
-    """The final raw weather lake after applying every poll batch in fetch order: per
-    (city, observed_at) the reading of the last batch that produced it."""
-    final = latest_batch_wins(readings_from(spark, root))
-    return final.select(*READING_COLUMNS, "provider", "batch_id")
+    """The raw weather lake after every poll batch was merged into its date partitions: per
+    (city, observed_at) the reading of the last batch that produced it.
+
+    Merging all batches at once gives the lake that merging them one by one in fetch order
+    gives, since the newest batch wins each hour either way.
+    """
+    lake = f"{work_dir(spark, 'weather_lake')}/weather"
+    merged = merge_partitions(
+        lake_rows(readings_from(spark, root)), lake, LAKE_READINGS, ["city", "observed_at"],
+        [F.col("batch_fetched_at").desc(), F.col("batch_id").desc()])
+    return merged.select(*READING_COLUMNS, "provider", "batch_id")
 
 
 def weather_load_stats(spark: SparkSession, root: str) -> DataFrame:

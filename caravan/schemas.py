@@ -99,13 +99,3 @@ WEATHER_DAILY = struct_of(
     ("avg_temperature_c", D), ("avg_humidity_pct", D), ("max_wind_speed_kmh", D),
     ("hours_reported", L),
 )
-
-CHECK_REPORT = struct_of(
-    ("table_name", S), ("check", S), ("column", S), ("failures", L), ("passed", B),
-)
-
-MANIFEST = StructType([
-    StructField("updated_at", TS, True),
-    StructField("row_counts", MapType(S, L), True),
-    StructField("source", S, True),
-])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -41,19 +41,9 @@ def price_range_source(spark: SparkSession, root: str, start: str, end: str,
 
 def stream_feed(spark: SparkSession, root: str, name: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A feed read as a stream of files: new files under ``root`` named like the feed arrive as
-    new micro-batches."""
-    reader = (spark.readStream.schema(schemas.FEEDS[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    """A feed read as a stream of files. Files named like the feed, and part files in folders
+    named like it, arrive as new micro-batches."""
+    reader = spark.readStream.schema(schemas.FEEDS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(root)
-
-
-def in_range(col: Column, start: str | None, end: str | None) -> Column:
-    cond = F.lit(True)
-    if start is not None:
-        cond = cond & (col >= F.lit(start).cast("date"))
-    if end is not None:
-        cond = cond & (col <= F.lit(end).cast("date"))
-    return cond
+    return reader.parquet(f"{root.rstrip('/')}/{name}*.parquet")

@@ -1,6 +1,7 @@
 import datetime as dt
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from caravan import schemas
 from caravan.operators.clean import reading_preference
@@ -76,3 +77,18 @@ def test_json_lines_keep_nulls_and_dates(spark, scratch):
     lines = [json.loads(line) for p in glob.glob(f"{scratch}/out/part-*")
              for line in open(p, encoding="utf-8")]
     assert lines == [{"d": "2026-07-01", "v": None, "s": "طاقة"}]
+
+
+def test_merge_keeps_a_key_in_each_partition_and_prunes_to_the_batch(spark, scratch):
+    """A reading stored under two date labels stays in both; of the lake only the batch's dates
+    are read, also when the batch's plan is cut by a checkpoint."""
+    schema = StructType.fromDDL("city string, v long, date string")
+    rows = [("a", 1, "2030-01-01"), ("a", 2, "2030-01-02"), ("a", 3, "2030-01-03")]
+    for number in range(2):
+        batch = spark.createDataFrame([(c, v + 10 * number, d) for c, v, d in rows[number:]], schema)
+        merged = merge_partitions(batch.checkpoint(), f"{scratch}/lake", schema, ["city"],
+                                  [F.col("v").desc()])
+    got = {(r.date, r.v) for r in lake_scan(spark, f"{scratch}/lake", schema).collect()}
+    assert got == {("2030-01-01", 1), ("2030-01-02", 12), ("2030-01-03", 13)}
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert "2030-01-02" in plan.split("PartitionFilters")[1].split("]")[0]

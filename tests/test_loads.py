@@ -1,6 +1,5 @@
 import json
 import os
-import glob
 
 import pytest
 from pyspark.sql import functions as F
@@ -61,8 +60,7 @@ def test_json_export_files_and_manifest(spark, data_root, scratch):
     elements, meta = exports.export_all(spark, root, scratch)
     counts = meta.collect()[0].row_counts
     for name in exports.EXTRACT_FILES:
-        parts = sorted(glob.glob(f"{scratch}/{name}/part-*"))
-        text = "".join(open(p, encoding="utf-8").read() for p in parts)
+        text = open(f"{scratch}/{name}", encoding="utf-8").read()
         arr = json.loads(text)
         assert isinstance(arr, list) and len(arr) == counts[name]
         assert [e["position"] for e in arr] == list(range(1, len(arr) + 1))
@@ -70,7 +68,7 @@ def test_json_export_files_and_manifest(spark, data_root, scratch):
             assert "\\u" not in text
     got = {(r.file, r.position): json.loads(r.element) for r in elements.collect()}
     assert len(got) == sum(counts.values())
-    meta_text = "".join(open(p).read() for p in glob.glob(f"{scratch}/meta.json/part-*"))
+    meta_text = "".join(open(p).read() for p in [f"{scratch}/meta.json"])
     assert json.loads(meta_text)["row_counts"] == counts
 
 

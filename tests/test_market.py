@@ -128,3 +128,13 @@ def test_sector_volume_history_matches_sql(spark, data_root):
         "select trade_date, sector, cast(sum(volume) as bigint), count(*) from stg_prices "
         "group by all").fetchall())
     assert got == exp
+
+
+def test_each_bound_of_a_summary_window_applies_alone(spark, data_root):
+    root = os.path.join(data_root, "sf0.001")
+    days = [r[0] for r in market.market_summary_window(spark, root, start="2024-01-01").select(
+        "trade_date").distinct().orderBy("trade_date").collect()]
+    cut = str(days[len(days) // 2])
+    late = market.market_summary_window(spark, root, start=cut).select("trade_date").distinct()
+    early = market.market_summary_window(spark, root, end=cut).select("trade_date").distinct()
+    assert late.count() + early.count() == len(days) + 1

@@ -1,140 +1,83 @@
+"""Reshaping of wide frames and of provider responses. All tickers, readings and series here are
+made up for the tests."""
+
 import datetime as dt
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
-from caravan.operators.normalize import envelope_records, nested_series, wide_to_long, zip_hourly_arrays
 from caravan.functions import jsonpath as J
+from caravan.operators.normalize import (
+    envelope_records, nested_series, wide_to_long, zip_hourly_arrays,
+)
 
-CATALOG = [("2222.SR", "Saudi Aramco", "Energy"), ("1120.SR", "Al Rajhi Bank", "Financials")]
-
-
-def wide_frame(spark, close_2222_first=10.0):
-    cols = ["Date"] + [f"{f}_{t}" for f in ("Open", "High", "Low", "Close", "Volume")
-                       for t in ("2222.SR", "1120.SR")]
-    rows = []
-    for day, v in ((dt.date(2026, 6, 30), 10.0), (dt.date(2026, 7, 1), 11.0)):
-        vals = [v] * 10
-        if day == dt.date(2026, 6, 30):
-            vals[6] = close_2222_first  # Close_2222.SR
-        rows.append((day, *vals))
-    schema = "Date date, " + ", ".join(f"`{c}` double" for c in cols[1:])
-    return spark.createDataFrame(rows, schema)
-
-
-def catalog(spark, extra=()):
-    return spark.createDataFrame(CATALOG + list(extra), "ticker string, company string, sector string")
-
-
-def test_wide_to_long_shape(spark):
-    out = wide_to_long(wide_frame(spark), catalog(spark))
-    assert out.columns == ["trade_date", "ticker", "company", "sector", "open", "high", "low",
-                           "close", "volume"]
-    rows = out.collect()
-    assert len(rows) == 4
-    assert {(r.ticker, r.company, r.sector) for r in rows} == {
-        ("2222.SR", "Saudi Aramco", "Energy"), ("1120.SR", "Al Rajhi Bank", "Financials")}
-    assert dict(out.dtypes)["volume"] == "bigint"
-
-
-def test_wide_to_long_drops_missing_close(spark):
-    assert wide_to_long(wide_frame(spark, None), catalog(spark)).count() == 3
-    assert wide_to_long(wide_frame(spark, float("nan")), catalog(spark)).count() == 3
+SHOPS = "ticker string, company string, sector string"
 
 
-def test_wide_to_long_empty_frame(spark):
-    empty = spark.createDataFrame([], "Date date")
-    out = wide_to_long(empty, catalog(spark))
-    assert out.count() == 0 and len(out.columns) == 9
-
-
-def test_wide_to_long_skips_catalog_ticker_missing_from_feed(spark):
-    out = wide_to_long(wide_frame(spark), catalog(spark, [("9999.SR", "Ghost", "None")]))
-    assert "9999.SR" not in {r.ticker for r in out.collect()}
-
-
-def grid_payload(spark, hourly, payload_id=1):
-    body = json.dumps({"hourly": hourly})
-    return (spark.createDataFrame([(payload_id, "riyadh", body)],
-                                  "payload_id long, city string, body string")
+def parsed(spark, *bodies):
+    rows = [(number, json.dumps(body)) for number, body in enumerate(bodies)]
+    return (spark.createDataFrame(rows, "payload_id long, body string")
             .withColumn("doc", J.parse("body")))
 
 
-def test_zip_arrays(spark):
-    p = grid_payload(spark, {
-        "time": ["2026-07-03T00:00", "2026-07-03T01:00", "2026-07-03T02:00"],
-        "temperature_2m": [31.2, 30.8, None],
-        "relative_humidity_2m": [18, 20, 22],
-        "wind_speed_10m": [11.5, 9.3, 8.1]})
-    rows = zip_hourly_arrays(p).where(F.col("temperature_c").isNotNull()).orderBy(
-        "observed_at").collect()
-    assert [(r.observed_at, r.temperature_c, r.humidity_pct, r.wind_speed_kmh) for r in rows] == [
-        (dt.datetime(2026, 7, 3, 0), 31.2, 18.0, 11.5),
-        (dt.datetime(2026, 7, 3, 1), 30.8, 20.0, 9.3)]
-
-
-def test_zip_arrays_unequal_lengths_fail(spark):
-    p = grid_payload(spark, {"time": ["2026-07-03T00:00", "2026-07-03T01:00"],
-                             "temperature_2m": [1.0], "relative_humidity_2m": [1.0, 2.0],
-                             "wind_speed_10m": [1.0, 2.0]})
-    with pytest.raises(Exception):
-        zip_hourly_arrays(p).collect()
-
-
-def point_payload(spark, series):
-    body = json.dumps({"properties": {"timeseries": series}})
-    return (spark.createDataFrame([(7, "riyadh", body)], "payload_id long, city string, body string")
-            .withColumn("doc", J.parse("body")))
-
-
-def entry(time, **details):
-    return {"time": time, "data": {"instant": {"details": details}}}
-
-
-def test_nested_series_zone_and_units(spark):
-    p = point_payload(spark, [
-        entry("2026-07-03T12:00:00Z", air_temperature=43.0, relative_humidity=8.0, wind_speed=5.0),
-        entry("2026-07-03T13:00:00Z")])
-    rows = nested_series(p).collect()
-    assert [(r.observed_at, r.city, r.temperature_c, r.humidity_pct, r.wind_speed_kmh)
-            for r in rows] == [(dt.datetime(2026, 7, 3, 15), "riyadh", 43.0, 8.0, 18.0)]
-
-
-def test_nested_series_slices_before_skipping(spark):
-    p = point_payload(spark, [
-        entry("2026-07-03T10:00:00Z", air_temperature=1.0),
-        entry("2026-07-03T11:00:00Z", relative_humidity=5.0),
-        entry("2026-07-03T12:00:00Z", air_temperature=3.0),
-        entry("2026-07-03T13:00:00Z", air_temperature=4.0)])
-    temps = sorted(r.temperature_c for r in nested_series(p, max_hours=3).collect())
-    assert temps == [1.0, 3.0]
-
-
-def test_nested_series_late_hour_and_missing_wind(spark):
-    p = point_payload(spark, [entry("2026-07-03T21:00:00Z", air_temperature=30.0),
-                              entry("2026-07-03T22:00:00Z", air_temperature=29.0, wind_speed=None)])
-    rows = nested_series(p).orderBy("observed_at").collect()
-    assert rows[0].observed_at == dt.datetime(2026, 7, 4, 0)
-    assert [r.wind_speed_kmh for r in rows] == [0.0, 0.0]
-    assert rows[0].humidity_pct is None
-
-
-def envelope(spark, bodies):
-    rows = [(i, 1, "FP.CPI.TOTL.ZG", b) for i, b in enumerate(bodies)]
-    return (spark.createDataFrame(rows, "payload_id long, run_id long, indicator_code string, body string")
-            .withColumn("doc", J.parse("body")))
-
-
-def test_envelope_records(spark):
-    recs = [{"date": "2025", "value": 2.08}, {"date": "2024", "value": 1.71},
-            {"date": "2023", "value": None}, {"date": "QIII", "value": 5.0},
-            {"date": "", "value": 1.0}]
-    out = envelope_records(envelope(spark, [json.dumps([{"page": 1}, recs])]))
-    assert sorted((r.year, r.value) for r in out.collect()) == [(2024, 1.71), (2025, 2.08)]
-
-
-def test_envelope_without_records(spark):
-    bodies = [json.dumps([{"page": 1}]), json.dumps([{"page": 1}, None]),
-              json.dumps([{"message": [{"id": "120"}]}]), json.dumps([{"page": 1}, []])]
-    assert envelope_records(envelope(spark, bodies)).count() == 0
+def test_wide_columns_become_rows_with_catalog_names(spark):
+    wide = spark.sql("""
+        select date'2031-02-03' as Date, 1D as Open_AA, 4D as High_AA, 0.5D as Low_AA,
+               3D as Close_AA, 2.5D as Volume_AA, 7D as Close_BB, double('NaN') as Close_CC,
+               8D as Close_DD""")
+    shops = spark.createDataFrame(
+        [("AA", "Anchor", "Sea"), ("BB", "Bakery", "Food"), ("CC", "Cobbler", "Shoes"),
+         ("EE", "Engraver", "Art")], SHOPS)
+    got = {r.ticker: r for r in wide_to_long(wide, shops).collect()}
+    assert set(got) == {"AA", "BB"}  # CC has no close, DD no catalog entry, EE no columns
+    assert tuple(got["AA"])[4:] == (1.0, 4.0, 0.5, 3.0, 2)  # a half rounds to the even number
+    assert tuple(got["BB"]) == (dt.date(2031, 2, 3), "BB", "Bakery", "Food",
+                                None, None, None, 7.0, None)
+
+
+def test_hourly_arrays_pair_by_position_and_keep_null_elements(spark):
+    body = {"hourly": {"time": ["2031-05-01T23:00", "2031-05-02T00:00"],
+                       "temperature_2m": [None, -4.5], "relative_humidity_2m": [60, None],
+                       "wind_speed_10m": [0, 70.25]}}
+    got = {r.observed_at: (r.temperature_c, r.humidity_pct, r.wind_speed_kmh)
+           for r in zip_hourly_arrays(parsed(spark, body)).collect()}
+    assert got == {dt.datetime(2031, 5, 1, 23): (None, 60.0, 0.0),
+                   dt.datetime(2031, 5, 2): (-4.5, None, 70.25)}
+
+
+@pytest.mark.parametrize("short", ["temperature_2m", "relative_humidity_2m", "wind_speed_10m"])
+def test_a_shorter_array_fails_the_job(spark, short):
+    hourly = {name: [1, 2, 3] for name in
+              ("temperature_2m", "relative_humidity_2m", "wind_speed_10m")}
+    hourly |= {"time": [f"2031-05-01T0{h}:00" for h in range(3)], short: [1, 2]}
+    with pytest.raises(Exception, match="differ in length"):
+        zip_hourly_arrays(parsed(spark, {"hourly": hourly})).collect()
+
+
+def test_series_takes_the_first_hours_in_local_time_and_kilometres(spark):
+    readings = [{"air_temperature": 2, "wind_speed": 10}, {"wind_speed": 3},
+                {"air_temperature": None, "relative_humidity": 55}, {"air_temperature": 9}]
+    series = [{"time": f"2031-12-31T{20 + i}:00:00Z", "data": {"instant": {"details": d}}}
+              for i, d in enumerate(readings)]
+    got = nested_series(parsed(spark, {"properties": {"timeseries": series}}, {}), max_hours=3)
+    assert sorted(map(tuple, got.drop("payload_id").collect())) == [
+        (dt.datetime(2031, 12, 31, 23), 2.0, None, 36.0),
+        (dt.datetime(2032, 1, 1, 1), None, 55.0, 0.0)]
+
+
+def test_records_need_a_value_and_a_year_of_digits_alone(spark):
+    dates = ["1999", "1999\n", " 1999", "19x9", "", None, "١٩٩٩", "2000"]
+    records = [{"date": d, "value": i} for i, d in enumerate(dates)] + [{"date": "2001"}]
+    bodies = [[{}, records], [{}, records[-2:]], [{}], {"message": "made up"}, [{}, None]]
+    got = envelope_records(parsed(spark, *bodies)).collect()
+    assert sorted((r.payload_id, r.year, r.value) for r in got) == [
+        (0, 1999, 0.0), (0, 2000, 7.0), (1, 2000, 7.0)]
+
+
+def test_a_body_must_be_one_json_value(spark):
+    """The texts are deliberately damaged."""
+    bad = ['{"a":1}{"b":2}', "[1] trailing", "1] [2", '1} {"v":2}', '1,"w":2', "1,2", "", "<p>", None]
+    good = ['{"a":1}', " [1, 2] ", "3", '"text"', "null"]
+    df = spark.createDataFrame([(b,) for b in bad + good], "body string")
+    got = {r.body for r in df.where(J.parse("body").isNotNull()).collect()}
+    assert got == set(good)

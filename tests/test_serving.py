@@ -15,12 +15,25 @@ def test_position_matches_global_row_number(spark):
     df = spark.range(0, 5000, 1, 7).select(
         (F.col("id") % 97).alias("k"), F.col("id").alias("v")).repartition(5)
     order = [F.col("k").desc(), F.col("v").asc()]
-    got = sorted((r.position, r.k, r.v) for r in with_position(df, order).collect())
+    got = sorted((r.position, r.k, r.v) for r in with_position(df, "k", order).collect())
     exp = sorted((r.p, r.k, r.v) for r in df.withColumn(
         "p", F.row_number().over(Window.orderBy(*order))).collect())
     assert got == exp
 
 
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_positions_have_no_gap_or_repeat_on_millions_of_rows(spark, adaptive):
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    try:
+        df = spark.range(3_000_000).select((F.col("id") % 997).alias("k"), F.hash("id").alias("v"))
+        placed = with_position(df, "k", [F.col("k").desc(), F.col("v").asc()])
+        assert placed.agg(F.count("*"), F.count_distinct("position"), F.min("position"),
+                          F.max("position")).first() == (3_000_000, 3_000_000, 1, 3_000_000)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+
+
 def test_first_n_and_limits(spark):
     df = spark.range(10).select(F.col("id").alias("v"))
     rows = first_n_with_position(df, [F.col("v").desc()], 3).collect()

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from caravan.operators.clean import keep_best, reading_preference
 from caravan.operators.timeseries import daily_rollup
 from caravan.plans import weather
+from caravan.sources.lake import stream_feed
 from caravan.sources.tables import read_feed
 from caravan.streaming import jobs
 
@@ -98,3 +99,14 @@ def test_payload_stream_withdraws_a_batch_that_fails_later(spark, scratch):
     rows = jobs.read_weather_lake(spark, lake).collect()
     assert sorted((r.batch_id, r.observed_at) for r in rows) == [
         (11, dt.datetime(2026, 6, 30, 0)), (11, dt.datetime(2026, 6, 30, 1))]
+
+
+def test_a_feed_in_a_folder_of_parts_streams_like_a_single_file(spark, data_root, scratch):
+    source = os.path.join(data_root, "sf0.001")
+    obs = read_feed(spark, source, "weather_obs").limit(5000)
+    obs.repartition(3).write.parquet(f"{scratch}/parts/weather_obs.parquet")
+    stream = stream_feed(spark, f"{scratch}/parts", "weather_obs")
+    query = (stream.writeStream.format("parquet").option("checkpointLocation", f"{scratch}/progress")
+             .trigger(availableNow=True).start(f"{scratch}/out"))
+    query.awaitTermination()
+    assert spark.read.parquet(f"{scratch}/out").count() == 5000
