@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import DoubleType, IntegerType
 
 from caravan.llm.components import connected_components
 from caravan.llm.scratch import Scratch
@@ -17,6 +17,7 @@ SIMILARITY = 0.8
 TREES = 10
 DEPTH = 8
 RECALL = 0.99
+GROWTH = 2
 
 
 def prefix_lengths(similarity: float, trees: int, depth: int, recall: float) -> list[int]:
@@ -30,8 +31,9 @@ def prefix_lengths(similarity: float, trees: int, depth: int, recall: float) ->
 
 
 def signatures(trees: int, lengths: list[int]):
-    """A function of a text column: the hash of the text's set of shingles, and one key for each
-    prefix length and tree, equal for texts whose signatures share that prefix there."""
+    """A function of a text column: the hash of the text's set of shingles, one key for each
+    prefix length and tree, equal for texts whose signatures share that prefix there, and a sketch
+    with one byte of every value of the signature."""
     depth = max(lengths)
     seeds = mix(np.arange(1, trees * depth + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
@@ -42,6 +44,7 @@ def signatures(trees: int, lengths: list[int]):
         n = len(texts)
         whole = np.zeros(n, np.int64)
         keys = np.zeros((len(some), len(lengths), trees), np.uint64)
+        sketch = np.zeros((n, trees * depth), np.uint8)
         for row, i in enumerate(some):
             whole[i] = np.unique(hashes[first[i]:first[i + 1]]).sum(dtype=np.uint64).view(np.int64)
         for tree in range(trees) if len(some) else ():
@@ -50,15 +53,35 @@ def signatures(trees: int, lengths: list[int]):
                 seed = seeds[tree * depth + level]
                 least = np.minimum.reduceat((hashes ^ seed) * (seed | np.uint64(1)), first[some])
                 key = mix(key * np.uint64(31) + least)
+                sketch[some, tree * depth + level] = mix(least) >> np.uint64(56)
                 if level + 1 in lengths:
                     keys[:, lengths.index(level + 1), tree] = key
         per_text = np.zeros(n + 1, np.int32)
         per_text[some + 1] = len(lengths) * trees
         lists = pa.ListArray.from_arrays(np.cumsum(per_text, dtype=np.int32),
                                          pa.array(keys.reshape(-1).view(np.int64)))
-        return pa.StructArray.from_arrays([pa.array(whole), lists], ["shingles", "keys"])
+        return pa.StructArray.from_arrays(
+            [pa.array(whole), lists, pa.array(list(map(bytes, sketch)), pa.binary())],
+            ["shingles", "keys", "sketch"])
 
-    return arrow_udf(lambda texts: signature(texts), "struct<shingles:bigint, keys:array<bigint>>")
+    return arrow_udf(lambda texts: signature(texts),
+                     "struct<shingles:bigint, keys:array<bigint>, sketch:binary>")
+
+
+def _agreeing(one: pa.Array, other: pa.Array) -> pa.Array:
+    """The number of places at which two sketches have the same byte."""
+    a, b = (np.frombuffer(b"".join(c.to_pylist()), np.uint8).reshape(len(c), -1)
+            for c in (one, other))
+    return pa.array((a == b).sum(axis=1, dtype=np.int32))
+
+
+agreeing = arrow_udf(lambda one, other: _agreeing(one, other), IntegerType())
+
+
+def least_agreement(similarity: float, values: int) -> float:
+    """Five standard deviations below the number of signature values, of ``values``, on which
+    two texts of the given similarity agree on average. One pair in a million has fewer."""
+    return values * similarity - 5 * (values * similarity * (1 - similarity)) ** 0.5
 
 
 @in_parts
@@ -85,16 +108,19 @@ def near_duplicate_classes(docs: DataFrame, id: str = "doc_id", text: str = "tex
     at least ``similarity``; classes are the connected groups of linked documents, named by
     their smallest id, and ``links`` counts the verified links of the document.
 
-    Documents with equal sets of shingles are first reduced to one. In every tree of the forest
-    the others meet at each prefix of their signature, and are compared with the most central
-    document there: the one that meets the most documents over all trees. A group of near copies
-    of one text thereby costs one comparison per copy instead of one per pair. Documents that were
-    not linked are compared with the next most central ones until that links none of them.
+    Documents with equal sets of shingles are first reduced to one. The others meet at each prefix
+    of their signature, in every tree of the forest. There they are compared with the most central
+    document: the one that meets the most documents over all trees. A group of near copies of one
+    text thereby costs one comparison per copy instead of one per pair. Where documents of
+    different classes still meet, they are compared with the next most central ones, ``GROWTH``
+    times as many in each round, until all that meet are of one class or were compared, or a round
+    links none. ``links`` doesn't count pairs that were in one class before their turn.
 
     Texts without a word, null texts and rows without an id have no near duplicates. Rows that
     repeat an id count as one document.
     """
     lengths = prefix_lengths(similarity, trees, depth, recall)
+    alike = least_agreement(similarity, trees * max(lengths))
     with Scratch(docs.sparkSession, "near-duplicates") as scratch:
         rows = docs.where(F.col(id).isNotNull()).select(
             F.col(id).alias("id"), F.col(text).alias("text"))
@@ -109,41 +135,60 @@ def near_duplicate_classes(docs: DataFrame, id: str = "doc_id", text: str = "tex
         meetings = first.select("id", F.explode("keys").alias("key")).distinct()
         shared = meetings.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
         meetings = scratch.table(meetings.join(shared, "key"))
+        central = scratch.table(meetings.groupBy("id").agg(F.sum("size").alias("weight")))
+        meetings = meetings.join(central, "id").select("key", "id", "weight")
+        texts = scratch.table(rows.join(central, "id", "left_semi").dropDuplicates(["id"]))
+        sketches = scratch.table(signed.join(central, "id", "left_semi").select("id", "sketch")
+                                 .dropDuplicates(["id"]))
+
+        def of_pair(values: DataFrame, value: str) -> tuple[DataFrame, DataFrame]:
+            return (values.select(F.col("id").alias("a"), F.col(value).alias("one")),
+                    values.select(F.col("id").alias("b"), F.col(value).alias("other")))
 
-        meeting = scratch.table(meetings.select("id").distinct())
-        texts = scratch.table(rows.join(meeting, "id", "left_semi").dropDuplicates(["id"]))
-        links, tried, unlinked = copies, copies, meetings
+        links, compared, leading = copies, copies, 1
         while True:
-            leaders = scratch.table(_most_central(meetings))
-            pairs = scratch.table(
-                unlinked.join(leaders, "key").where("id <> leader")
-                .select(F.greatest("id", "leader").alias("a"), F.least("id", "leader").alias("b"))
-                .distinct().join(tried, ["a", "b"], "left_anti"))
-            found = scratch.table(
-                pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("other")), "b")
-                .join(texts.select(F.col("id").alias("a"), "text"), "a")
-                .select("a", "b", jaccard("text", "other").alias("similarity"))
-                .where(F.col("similarity") >= similarity).select("a", "b"))
+            classes = scratch.table(connected_components(links, scratch))
+            meetings = scratch.table(_of_several_classes(meetings, classes))
+            if meetings.isEmpty():
+                break
+            leaders = scratch.table(_most_central(meetings, leading))
+            pairs = (meetings.join(leaders.withColumnsRenamed({"id": "leader", "class": "led"}),
+                                   "key").where("class <> led")
+                     .select(F.greatest("id", "leader").alias("a"), F.least("id", "leader").alias("b"))
+                     .distinct())
+            one, other = of_pair(sketches, "sketch")
+            pairs = scratch.table(pairs.join(one, "a").join(other, "b")
+                                  .where(agreeing("one", "other") >= alike).select("a", "b")
+                                  .join(compared, ["a", "b"], "left_anti"))
+            one, other = of_pair(texts, "text")
+            found = scratch.table(pairs.join(other, "b").join(one, "a")
+                                  .where(jaccard("one", "other") >= similarity).select("a", "b"))
             if found.isEmpty():
                 break
-            links, tried = links.union(found), tried.union(pairs)
-            linked = found.select(F.col("a").alias("id")).union(found.select("b")).distinct()
-            unlinked = scratch.table(unlinked.join(linked, "id", "left_anti"))
-            meetings = scratch.table(meetings.join(
-                leaders.withColumnRenamed("leader", "id"), ["key", "id"], "left_anti"))
-        links = scratch.table(links.distinct())
+            links, compared = links.union(found), compared.union(pairs)
+            meetings = meetings.drop("class").join(leaders, ["key", "id"], "left_anti")
+            leading *= GROWTH
         counts = (links.select(F.col("a").alias("id")).union(links.select("b"))
                   .groupBy("id").agg(F.count("*").alias("links")))
-        return scratch.result(
-            connected_components(links, scratch).join(counts, "id")
-            .select(F.col("id").alias(id), F.col("component").alias("class_id"), "links"))
+        return scratch.result(classes.join(counts, "id").select(
+            F.col("id").alias(id), F.col("component").alias("class_id"), "links"))
+
+
+def _of_several_classes(meetings: DataFrame, classes: DataFrame) -> DataFrame:
+    """The meetings under keys where documents of more than one class meet, with the class of
+    each document; one without links is a class of its own."""
+    named = (meetings.join(classes, "id", "left")
+             .select(*meetings.columns, F.coalesce("component", "id").alias("class")))
+    several = (named.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high"))
+               .where("low <> high").select("key"))
+    return named.join(several, "key", "left_semi")
 
 
-def _most_central(meetings: DataFrame) -> DataFrame:
-    """For each key, the document under it that meets the most documents over all keys."""
-    central = meetings.groupBy("id").agg(F.sum("size").alias("weight"))
-    return (meetings.join(central, "id").groupBy("key")
-            .agg(F.max(F.struct("weight", "id"))["id"].alias("leader")))
+def _most_central(meetings: DataFrame, n: int) -> DataFrame:
+    """For each key, the ``n`` documents under it that meet the most documents over all keys."""
+    order = Window.partitionBy("key").orderBy(F.desc("weight"), F.desc("id"))
+    return (meetings.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+            .select("key", "id", "class"))
 
 
 def drop_near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text",
