@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from caravan.llm.scratch import Scratch
+from caravan.llm.words import in_parts
 
 LENGTH = 2048
 END = 0  # closes every document
@@ -36,8 +37,8 @@ def pieces(docs: DataFrame, ranks: str, id: str = "doc_id", text: str = "text",
     One longer than ``length`` is cut into pieces of that length, of which the first may be
     shorter. ``ids`` holds little-endian unsigned 32-bit numbers. A null text is empty."""
 
-    @arrow_udf("array<struct<start:bigint, length:bigint, ids:binary>>")
-    def cut(texts: pa.Array) -> pa.Array:
+    @in_parts
+    def parts_of(texts: pa.Array) -> pa.Array:
         tokenizer = encoding(ranks)
         sizes, starts, lengths, parts = [0], [], [], []
         for text in texts:
@@ -56,6 +57,8 @@ def pieces(docs: DataFrame, ranks: str, id: str = "doc_id", text: str = "text",
              pa.array(parts, pa.binary())], ["start", "length", "ids"])
         return pa.ListArray.from_arrays(np.cumsum(sizes, dtype=np.int32), items)
 
+    cut = arrow_udf(lambda texts: parts_of(texts),
+                    "array<struct<start:bigint, length:bigint, ids:binary>>")
     return (docs.select(F.col(id).alias("id"), F.posexplode(cut(text)).alias("piece", "p"))
             .select(F.col("id").alias(id), "piece", "p.start", "p.length", "p.ids"))
 

@@ -53,13 +53,16 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def in_parts(work):
     """``work`` on text columns, done for a few megabytes of text at a time, which bounds the
-    memory that its intermediate arrays take however large the texts of an Arrow batch are."""
+    memory that its intermediate arrays take however large the texts of an Arrow batch are. What
+    Arrow has freed goes back to the system, since the Python worker waits for further tasks."""
     def done(*columns: pa.Array) -> pa.Array:
         size = sum(pc.binary_length(c).fill_null(0).to_numpy() for c in columns)
         cuts = np.flatnonzero(np.diff(np.cumsum(size) // PART)) + 1
         cuts = [0, *cuts.tolist(), len(size)]
-        return pa.concat_arrays([work(*(c.slice(a, b - a) for c in columns))
-                                 for a, b in zip(cuts, cuts[1:])])
+        out = pa.concat_arrays([work(*(c.slice(a, b - a) for c in columns))
+                                for a, b in zip(cuts, cuts[1:])])
+        pa.default_memory_pool().release_unused()
+        return out
 
     return done
 
