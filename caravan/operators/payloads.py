@@ -86,7 +86,8 @@ def batch_readings(payloads: DataFrame, cities: DataFrame | None,
     """Hourly readings per poll batch after failover, cutoff and null rules.
 
     Columns: batch_id, provider, observed_at, city, temperature_c, humidity_pct,
-    wind_speed_kmh, plus batch_fetched_at (the batch's latest fetch, its order in the lake).
+    wind_speed_kmh, plus fetched_at (of the response) and batch_fetched_at (the batch's latest
+    fetch, its order in the lake).
     The join to the per-batch decisions is planned by adaptive execution: the decisions
     table has one row per batch, so it is broadcast when its measured size allows.
     """
@@ -103,4 +104,4 @@ def batch_readings(payloads: DataFrame, cities: DataFrame | None,
     if cities is not None:
         kept = kept.join(cities.select("city"), "city", "left_semi")
     return kept.select("batch_id", "provider", "observed_at", "city", "temperature_c",
-                       "humidity_pct", "wind_speed_kmh", "batch_fetched_at")
+                       "humidity_pct", "wind_speed_kmh", "fetched_at", "batch_fetched_at")

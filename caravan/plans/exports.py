@@ -131,8 +131,8 @@ def export_manifest(spark: SparkSession, root: str, as_of: dt.datetime | str | N
 
 def nightly_build(spark: SparkSession, root: str, as_of=None, home: str | None = None
                   ) -> DataFrame:
-    """The scheduled whole run: land the three feeds into the raw lake, build staging and
-    marts behind the gates, then export the extracts and the manifest from the published
+    """The scheduled whole run: land the three feeds into the raw lake, build staging from the
+    lake and marts from staging behind the gates, then export the extracts and the manifest from the published
     (last good) tables. ``home`` keeps the lake, the published tables and the extracts from run
     to run; without it the run has a folder of its own. Returns the publish status of the five
     tables."""
@@ -142,12 +142,17 @@ def nightly_build(spark: SparkSession, root: str, as_of=None, home: str | None =
     with ThreadPoolExecutor(max_workers=3) as pool:
         landed = [
             pool.submit(loads.price_range_backfill, spark, root, lake=f"{work}/raw/prices"),
-            pool.submit(weather.weather_payload_load, spark, root, lake=f"{work}/raw"),
+            pool.submit(weather.refresh_lake, spark, root, f"{work}/raw"),
             pool.submit(indicators.load_snapshot, spark, root, f"{work}/raw/econ_indicators"),
         ]
-        for f in landed:
-            f.result()
-    status, _ = gates.gated_build(spark, root, f"{work}/published", as_of)
+        _, obs, indicator_values = [f.result() for f in landed]
+    (tickers,) = feeds(spark, root, "tickers")
+    status, _ = gates.gated_build(spark, root, f"{work}/published", as_of, staging={
+        "stg_prices": lambda: market.stage_prices(
+            loads.landed_bars(spark, f"{work}/raw/prices"), tickers),
+        "stg_weather": lambda: weather.stage_weather(obs),
+        "stg_indicators": lambda: indicator_values,
+    })
     status = status.checkpoint(eager=True)
     pub = gates.Publisher(spark, f"{work}/published")
     parts = published_extracts(spark, pub)

@@ -4,6 +4,7 @@ catalogs, and publishing that only moves readers to tables whose checks pass."""
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -67,15 +68,27 @@ class Publisher:
         return current_version(self.spark, f"{self.root}/{table}")
 
 
+def staged_from_feeds(spark: SparkSession, root: str) -> dict[str, Callable[[], DataFrame]]:
+    """How each staging table is built from the landed feeds."""
+    return {"stg_prices": lambda: market.staged_from(spark, root),
+            "stg_weather": lambda: weather.staged_from(spark, root),
+            "stg_indicators": lambda: indicators.staged_from(spark, root)}
+
+
 def gated_build(spark: SparkSession, root: str, publish_root: str, as_of=None,
-                run: str | None = None) -> tuple[DataFrame, DataFrame]:
+                run: str | None = None,
+                staging: Mapping[str, Callable[[], DataFrame]] | None = None
+                ) -> tuple[DataFrame, DataFrame]:
     """Build the staging tables and marts, check each, publish only what passes.
 
-    A mart is built and checked only when its staging table passed; unrelated branches go
-    on independently. Returns (one row per table: built, passed, published; full report).
+    ``staging`` says how each staging table is built, by default from the landed feeds. A mart is
+    built and checked only when its staging table passed. Branches go on independently: an error
+    in one is raised only after the others have published. Returns (one row per table: built,
+    passed, published; full report).
     """
     as_of = as_local(as_of)
     run = run or f"run-{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S%f}"
+    staging = staging or staged_from_feeds(spark, root)
     pub = Publisher(spark, publish_root)
 
     def stage(name, build, checks):
@@ -86,27 +99,24 @@ def gated_build(spark: SparkSession, root: str, publish_root: str, as_of=None,
             pub.publish(name, run)
         return name, table, report, passed
 
-    # Independent branches run as concurrent Spark jobs; each mart waits for its staging.
+    def branch(source, checks, mart=None, build=None, mart_checks=None):
+        built = [stage(source, staging[source], checks)]
+        _, table, _, passed = built[0]
+        if mart and passed:
+            built.append(stage(mart, lambda: build(table), mart_checks))
+        return built
+
     with ThreadPoolExecutor(max_workers=3) as pool:
-        staged = list(pool.map(lambda args: stage(*args), [
-            ("stg_prices", lambda: market.staged_from(spark, root), market.price_checks(as_of)),
-            ("stg_weather", lambda: weather.staged_from(spark, root),
-             weather.weather_checks(as_of)),
-            ("stg_indicators", lambda: indicators.staged_from(spark, root),
-             indicators.indicator_checks()),
-        ]))
-        by_name = {name: (table, passed) for name, table, _, passed in staged}
-        marts = []
-        for mart, source, build, checks in [
-                ("market_summary", "stg_prices", market.build_market_summary,
-                 market.summary_checks()),
-                ("weather_daily", "stg_weather", weather.daily_rollup, weather.daily_checks())]:
-            table, passed = by_name[source]
-            if passed:
-                marts.append(pool.submit(stage, mart, lambda b=build, t=table: b(t), checks))
-        built = [f.result() for f in marts]
-
-    results = {name: (passed, report) for name, _, report, passed in staged + built}
+        branches = [
+            pool.submit(branch, "stg_prices", market.price_checks(as_of), "market_summary",
+                        market.build_market_summary, market.summary_checks()),
+            pool.submit(branch, "stg_weather", weather.weather_checks(as_of), "weather_daily",
+                        weather.daily_rollup, weather.daily_checks()),
+            pool.submit(branch, "stg_indicators", indicators.indicator_checks()),
+        ]
+    built = [table for branch in branches for table in branch.result()]
+
+    results = {name: (passed, report) for name, _, report, passed in built}
     status = []
     for name in ("stg_prices", "stg_weather", "stg_indicators", "market_summary",
                  "weather_daily"):

@@ -13,7 +13,9 @@ from caravan.functions.timefmt import date_label, instant_to_local
 from caravan.operators import payloads as P
 from caravan.operators import quality as Q
 from caravan.operators.clean import dedup_readings, keep_best
-from caravan.operators.lake import merge_partitions, overwrite_partitions, save_named_table
+from caravan.operators.lake import (
+    merge_partitions, overwrite_partitions, read_snapshot, replace_snapshot, save_named_table,
+)
 from caravan.operators.serving import (
     attach_label, checked_limit, dense_grid, first_n_with_position, trailing_window,
     with_position,
@@ -21,6 +23,7 @@ from caravan.operators.serving import (
 from caravan.operators.timeseries import daily_rollup, newest_per_key
 from caravan.plans.common import as_local, feeds, log_checks, report_load, write_table
 from caravan.session import work_dir
+from caravan.sources.lake import lake_scan
 
 READING_COLUMNS = schemas.HOURLY_READINGS.fieldNames()
 
@@ -252,14 +255,9 @@ def quarantine_failed_batches(classified: DataFrame, path: str) -> None:
         f"{path}/responses", "batch_id")
 
 
-def weather_payload_load(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
-    """Hourly readings per poll batch after failover, cutoff and null rules.
-
-    Steps: failed batches go to a quarantine table with their reason; the readings are
-    merged into the date partitions of the raw weather lake (later batches win, hours of
-    other batches stay); a load where no batch yields a reading fails before writing.
-    """
-    out = lake or work_dir(spark, "weather_lake")
+def load_readings(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """The readings of all stored responses, checkpointed. Failed batches go to a quarantine table
+    with their reason; where no batch yields a reading, the load fails."""
     payloads, cities = feeds(spark, root, "weather_payloads", "cities")
     classified = P.parsed_payloads(payloads).persist()
     quarantine_failed_batches(classified, f"{out}/_quarantine_batches")
@@ -272,10 +270,45 @@ def weather_payload_load(spark: SparkSession, root: str, lake: str | None = None
                           "latest_observation": ("max", "observed_at"),
                           **{f"{p}_rows": ("count", F.when(F.col("provider") == p, 1))
                              for p in (P.PRIMARY, P.FALLBACK)}})
+    return readings
+
+
+def weather_payload_load(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """Hourly readings per poll batch after failover, cutoff and null rules, merged into the date
+    partitions of the raw weather lake: later batches win, hours of other batches stay."""
+    out = lake or work_dir(spark, "weather_lake")
+    readings = load_readings(spark, root, out)
     merge_partitions(lake_rows(readings), f"{out}/weather", LAKE_READINGS,
                      ["city", "observed_at"],
                      [F.col("batch_fetched_at").desc(), F.col("batch_id").desc()])
-    return readings.drop("batch_fetched_at")
+    return readings.drop("fetched_at", "batch_fetched_at")
+
+
+def refresh_lake(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Land the hourly feed and the readings of the stored responses side by side in the raw
+    weather lake below ``out``, and return the lake.
+
+    Every landing of an hour is kept, each once, for staging to choose from; so loading the same
+    rows again, or in another order, changes nothing.
+    """
+    lake = f"{out}/weather"
+    columns = schemas.WEATHER_OBS.fieldNames()
+    (obs,) = feeds(spark, root, "weather_obs")
+    readings = load_readings(spark, root, out).withColumn("date", date_label("observed_at"))
+    merge_partitions(obs.select(*columns).unionByName(readings.select(*columns)), lake,
+                     schemas.WEATHER_OBS, columns, [F.col("fetched_at")])
+    return lake_scan(spark, lake, schemas.WEATHER_OBS)
+
+
+def weather_refresh(spark: SparkSession, root: str, home: str | None = None) -> DataFrame:
+    """Daily weather brought up to date from stored responses: the raw lake takes their readings
+    beside the earlier ones, staging is built again from the lake, and rolled up by city and day."""
+    home = home or work_dir(spark, "weather_refresh")
+    staged = replace_snapshot(stage_weather(refresh_lake(spark, root, f"{home}/raw")),
+                              f"{home}/stg_weather")
+    staged = spark.read.schema(schemas.STG_WEATHER).parquet(staged)
+    replace_snapshot(daily_rollup(staged), f"{home}/weather_daily")
+    return read_snapshot(spark, f"{home}/weather_daily", schemas.WEATHER_DAILY)
 
 
 def weather_lake_incremental_merge(spark: SparkSession, root: str) -> DataFrame:
