@@ -73,8 +73,13 @@ def source_mixture(spark: SparkSession, root: str) -> DataFrame:
 
 
 def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
-    """The documents that have a near duplicate, with their class."""
-    return near_duplicates.near_duplicate_classes(_read(spark, root, "documents"))
+    """Each document with its class of near duplicates and the number it is linked to; one without
+    any is a class of its own."""
+    docs = _read(spark, root, "documents").select("doc_id")
+    classes = near_duplicates.near_duplicate_classes(_read(spark, root, "documents"))
+    return docs.join(classes, "doc_id", "left").select(
+        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"),
+        F.coalesce("links", F.lit(0)).cast("long").alias("links"))
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from caravan.llm import queries
 from caravan.llm.licences import find_licences
 from caravan.llm.packing import best_two_fit
 from caravan.llm.topk import top_k
@@ -44,3 +45,11 @@ def test_licence_lines(spark):
     docs = spark.createDataFrame([(1, "prose\nReleased under the MIT License."), (2, None), (3, ""),
                                   (4, "no licence here at all")], "doc_id long, text string")
     assert [(r.doc_id, r.licence) for r in find_licences(docs).where("line > 0").collect()] == [(1, "MIT")]
+
+
+def test_documents_without_near_duplicates_have_no_links(spark, scratch):
+    docs = spark.createDataFrame([(1, "one text"), (2, "another"), (3, "One text."), (4, None)],
+                                 "doc_id long, text string")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    got = [tuple(r) for r in queries.near_duplicate_classes(spark, scratch).collect()]
+    assert sorted(got) == [(1, 1, 1), (2, 2, 0), (3, 1, 1), (4, 4, 0)]
