@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import base64
 import functools
+import os
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -13,22 +15,40 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
+from tokenizers import Tokenizer
 
 from caravan.llm.scratch import Scratch
 from caravan.llm.words import in_parts
 
 LENGTH = 2048
 END = 0  # closes every document
+LONG_RUN = 50_000  # characters of white space
 GROUP = 100_000  # pieces packed together by one task
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
 
 @functools.cache
 def encoding(ranks: str) -> tiktoken.Encoding:
-    """The byte-level tokenizer of a file of ranked tokens, without special tokens."""
+    """The fast form of the tokenizer, from its file of ranked tokens and its added tokens."""
     with open(ranks, "rb") as lines:
         merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=merges, special_tokens={})
+    added = {t.content: i for i, t in described(ranks).get_added_tokens_decoder().items()}
+    merges = {token: rank for token, rank in merges.items() if rank not in added.values()}
+    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=merges, special_tokens=added)
+
+
+@functools.cache
+def described(ranks: str) -> Tokenizer:
+    """The tokenizer as its JSON file beside the ranked tokens describes it."""
+    return Tokenizer.from_file(f"{os.path.splitext(ranks)[0]}.json")
+
+
+def token_ids(text: str, ranks: str) -> list[int]:
+    """The text's token ids. The fast tokenizer can't split very long runs of white space, so texts
+    that have one go through the described one, which gives the same ids."""
+    if len(text) >= LONG_RUN and re.search(rf"\s{{{LONG_RUN}}}", text):
+        return described(ranks).encode(text, add_special_tokens=False).ids
+    return encoding(ranks).encode(text, allowed_special="all")
 
 
 def pieces(docs: DataFrame, ranks: str, id: str = "doc_id", text: str = "text",
@@ -39,10 +59,9 @@ def pieces(docs: DataFrame, ranks: str, id: str = "doc_id", text: str = "text",
 
     @in_parts
     def parts_of(texts: pa.Array) -> pa.Array:
-        tokenizer = encoding(ranks)
         sizes, starts, lengths, parts = [0], [], [], []
         for text in texts:
-            ids = np.append(np.array(tokenizer.encode_ordinary(text.as_py() or ""), "<u4"),
+            ids = np.append(np.array(token_ids(text.as_py() or "", ranks), "<u4"),
                             np.array(END, "<u4"))
             cuts = [0, *range(len(ids) % length or length, len(ids) + 1, length)]
             if len(ids) < length:

@@ -1,10 +1,13 @@
 """Made-up rows against brute force and round trips."""
 
+import os
+
 import numpy as np
+import pytest
 
 from caravan.llm import queries
 from caravan.llm.licences import find_licences
-from caravan.llm.packing import best_two_fit
+from caravan.llm.packing import best_two_fit, described, token_ids
 from caravan.llm.topk import top_k
 from caravan.llm.warc import read_warc, write_warc
 
@@ -53,3 +56,12 @@ def test_documents_without_near_duplicates_have_no_links(spark, scratch):
     docs.write.parquet(f"{scratch}/documents.parquet")
     got = [tuple(r) for r in queries.near_duplicate_classes(spark, scratch).collect()]
     assert sorted(got) == [(1, 1, 1), (2, 2, 0), (3, 1, 1), (4, 4, 0)]
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
+@pytest.mark.parametrize("text", [
+    "one <|endoftext|> two", "<|endoftext|><|endoftext|>\n x", "a" + " " * 1_000_000 + "b",
+    "\n" * 1_000_000, " \n" * 20_000 + "é <|endoftext|", "it's 12 o'clock,\t\tor  later \n\n"])
+def test_fast_token_ids_are_those_of_the_described_tokenizer(text):
+    ranks = queries.token_ranks()
+    assert token_ids(text, ranks) == described(ranks).encode(text, add_special_tokens=False).ids
