@@ -1,12 +1,13 @@
 """Made-up rows against brute force and round trips."""
 
 import os
+import textwrap
 
 import numpy as np
 import pytest
 
 from caravan.llm import queries
-from caravan.llm.licences import find_licences
+from caravan.llm.licences import TEMPLATES, find_licences
 from caravan.llm.packing import best_two_fit, described, token_ids
 from caravan.llm.topk import top_k
 from caravan.llm.warc import read_warc, write_warc
@@ -65,3 +66,15 @@ def test_documents_without_near_duplicates_have_no_links(spark, scratch):
 def test_fast_token_ids_are_those_of_the_described_tokenizer(text):
     ranks = queries.token_ranks()
     assert token_ids(text, ranks) == described(ranks).encode(text, add_special_tokens=False).ids
+
+
+def test_licences_across_lines_and_inside_documents(spark):
+    """Documents made up around public licence texts."""
+    full = "\n".join(textwrap.wrap(TEMPLATES["MIT"][-1], 70))
+    texts = [f"MIT License\n\nCopyright (c) 2020 Some One\n\n{full}", f"{'word ' * 500}\n{full}\nmore",
+             "Released under the MIT License. See LICENSE for details.",
+             "prose\nReleased under\nthe MIT License.\nprose\nLicensed under CC BY 4.0.",
+             "the software is under the usual conditions of the licence"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = sorted((r.doc_id, r.line, r.licence) for r in find_licences(docs).collect())
+    assert got == [(0, 5, "MIT"), (1, 2, "MIT"), (2, 1, "MIT"), (3, 2, "MIT"), (3, 5, "CC-BY-4.0")]
