@@ -88,7 +88,7 @@ shingle_set = arrow_udf(lambda texts: _shingle_sets(texts),
 
 
 def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
-    """How many values every two of the sets share."""
+    """How many values of each set, or list with repetitions, are in each other one."""
     _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     row = np.repeat(np.arange(len(sets)), list(map(len, sets)))
     order = np.argsort(column, kind="stable")
@@ -98,8 +98,8 @@ def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
     for start in range(0, column[-1] + 1 if len(column) else 0, COLUMNS):
         a, b = np.searchsorted(column, [start, start + COLUMNS])
         has = np.zeros((len(sets), min(COLUMNS, column[-1] + 1 - start)), np.float32)
-        has[row[a:b], column[a:b] - start] = 1
-        shared += has @ has.T
+        np.add.at(has, (row[a:b], column[a:b] - start), 1)
+        shared += has @ (has > 0).astype(np.float32).T
     return shared
 
 
