@@ -8,8 +8,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caravan.llm import exact_dedup, language, licences, mixing, near_duplicates, packing
-from caravan.llm import passages, quality, topk, warc
+from caravan.llm import byte_pairs, exact_dedup, language, licences, mixing, near_duplicates
+from caravan.llm import packing, passages, quality, topk, warc
 from caravan.session import work_dir
 
 QUALITY_CUT = 0.7
@@ -113,3 +113,15 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     pieces = packing.pieces(_read(spark, root, "documents"), token_ranks())
     return packing.pack(pieces.select(
         "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+
+
+def token_digests(spark: SparkSession, root: str) -> DataFrame:
+    """The number of tokens of each text in the multilingual vocabulary, with digests of their ids
+    and of the bytes that these decode to."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    docs = _read(spark, root, "documents").select("doc_id", "text")
+    listed = F.array_join(F.transform("ids", lambda i: i.cast("string")), ",")
+    return byte_pairs.encode(docs, ranks).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(listed.cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(byte_pairs.decode("ids", ranks), 256).alias("decoded_sha256"))
