@@ -18,8 +18,8 @@ def parse(body: Column | str) -> Column:
 
     The parser stops after the first value and ignores what follows, so the text is parsed as
     the only member of an object and as the only element of an array: text that closes the one
-    early cannot close the other. Objects that repeat a key parse when the session sets
-    ``spark.sql.variant.allowDuplicateKeys``; the last value then counts.
+    early cannot close the other. Objects that repeat a key parse only when the session has
+    ``spark.sql.variant.allowDuplicateKeys`` set; the last value then counts.
     """
     text = col_(body)
     member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))

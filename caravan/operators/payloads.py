@@ -25,7 +25,11 @@ def distinct_payloads(payloads: DataFrame) -> DataFrame:
 
 def classify(payloads: DataFrame) -> DataFrame:
     """Adds ``doc`` (the parsed body), ``reason`` ('status', 'unparseable' or 'ok') and
-    ``ok``. A parseable error envelope is 'ok' here; its records are judged later."""
+    ``ok``. A parseable error envelope is 'ok' here; its records are judged later.
+
+    JSON may repeat a key, and the last value then counts. Spark reads such bodies only with a
+    setting of the session, which is therefore switched on."""
+    payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     doc = J.parse("body")
     return (payloads.withColumn("doc", doc)
             .withColumn("reason", F.when(F.col("status") != 200, F.lit("status"))

@@ -55,9 +55,9 @@ def extracts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def json_elements(df: DataFrame, file: str) -> DataFrame:
-    """``(file, position, element)``: each row as a JSON object of all its columns in column
-    order, nulls written as null, dates as YYYY-MM-DD, non-ASCII text unescaped."""
-    obj = F.to_json(F.struct(*[F.col(c) for c in df.columns]),
+    """``(file, position, element)``: each row as a JSON object of its columns but ``position``, in
+    column order, nulls written as null, dates as YYYY-MM-DD, non-ASCII text unescaped."""
+    obj = F.to_json(F.struct(*[F.col(c) for c in df.columns if c != "position"]),
                     {"ignoreNullFields": "false", "dateFormat": "yyyy-MM-dd"})
     return df.select(F.lit(file).alias("file"), F.col("position").cast("long"),
                      obj.alias("element"))

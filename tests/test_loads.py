@@ -63,7 +63,7 @@ def test_json_export_files_and_manifest(spark, data_root, scratch):
         text = open(f"{scratch}/{name}", encoding="utf-8").read()
         arr = json.loads(text)
         assert isinstance(arr, list) and len(arr) == counts[name]
-        assert [e["position"] for e in arr] == list(range(1, len(arr) + 1))
+        assert all("position" not in e for e in arr)
         if arr:
             assert "\\u" not in text
     got = {(r.file, r.position): json.loads(r.element) for r in elements.collect()}
