@@ -84,8 +84,10 @@ def dedup_readings(readings: DataFrame) -> DataFrame:
     return keep_best(readings, ["city", "observed_at"], reading_preference())
 
 
-def typed_prices(bars: DataFrame, nan_prices_to_null: bool = True) -> DataFrame:
-    """Landed bar columns renamed and cast to the staged types; no row is filtered.
+def typed_prices(bars: DataFrame, nan_prices_to_null: bool = True, keep: Sequence[str] = ()
+                 ) -> DataFrame:
+    """Landed bar columns renamed and cast to the staged types, and the columns ``keep`` as they
+    are; no row is filtered.
 
     Volume becomes a 64-bit whole number (half to even, NaN as null). NaN prices become null
     unless ``nan_prices_to_null`` is false, which keeps prices exactly as landed.
@@ -103,6 +105,7 @@ def typed_prices(bars: DataFrame, nan_prices_to_null: bool = True) -> DataFrame:
         price("low").alias("low_price"),
         price("close").alias("close_price"),
         whole_number("volume").alias("volume"),
+        *keep,
     )
 
 

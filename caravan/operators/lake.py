@@ -124,6 +124,16 @@ def read_snapshot(spark: SparkSession, root: str, schema: StructType) -> DataFra
     return spark.read.schema(schema).parquet(path) if path else None
 
 
+def write_for_lookups(df: DataFrame, path: str, keys: Sequence[str]) -> None:
+    """Write a table for lookups by the first of ``keys``: rows with one value of it lie together, in
+    the order of ``keys``, and every row group has a bloom filter of its values. A lookup then skips
+    nearly all row groups. Adaptive execution splits a value that holds an outsized share of the
+    rows over several files."""
+    (df.hint("rebalance", keys[0]).sortWithinPartitions(*keys)
+     .write.mode("errorifexists").option(f"parquet.bloom.filter.enabled#{keys[0]}", "true")
+     .parquet(path))
+
+
 def save_named_table(df: DataFrame, name: str, root: str) -> DataFrame:
     """Save ``df`` as the catalog table ``name``, readable by name without this job.
 

@@ -19,17 +19,23 @@ from pyspark.sql import functions as F
 class Check:
     """One data check on one table.
 
-    ``failures`` is an aggregate expression giving the failure count as a long.
+    ``failures`` is an aggregate expression giving the failure count as a long. A check of single
+    rows also has ``offends``, which is true for a row that fails.
     """
 
     check: str
     column: str | None
     failures: Column
+    offends: Column | None = None
+
+
+def _row_check(check: str, column: str, offends: Column) -> Check:
+    return Check(check, column, F.count_if(offends), offends)
 
 
 def not_null(column: str) -> Check:
     """Fails on every null (NaN is a value, not a null)."""
-    return Check("not_null", column, F.count_if(F.col(column).isNull()))
+    return _row_check("not_null", column, F.col(column).isNull())
 
 
 def in_range(c: Column, min_value=None, max_value=None, strict: bool = False,
@@ -48,7 +54,7 @@ def in_range(c: Column, min_value=None, max_value=None, strict: bool = False,
 def between(column: str, min_value=None, max_value=None, strict: bool = False) -> Check:
     """Optional lower and upper bound, inclusive unless ``strict``. Nulls pass; NaN fails."""
     ok = in_range(F.col(column), min_value, max_value, strict)
-    return Check("between", column, F.count_if(~ok))
+    return _row_check("between", column, ~ok)
 
 
 def row_count(min_rows: int = 1) -> Check:
@@ -86,7 +92,24 @@ def freshness_bounds(c: Column, as_of: dt.datetime, max_age: dt.timedelta,
 
 def violating_rows(column: str, predicate: Column) -> Check:
     """Counts the rows matching a predicate that describes bad data."""
-    return Check("violating_rows", column, F.count_if(predicate))
+    return _row_check("violating_rows", column, predicate)
+
+
+def failing_rows(df: DataFrame, table_name: str, checks: Sequence[Check], entity: str,
+                 period: Column, landed_at: Column) -> DataFrame:
+    """One row for every row of ``df`` and check of single rows that it fails, found in one pass:
+    which table, check and column, whose row it is and of when, the offending value as a number
+    (null for a missing one) and when the row landed."""
+    found = F.array(*[
+        F.when(c.offends, F.struct(
+            F.lit(c.check).alias("check"), F.lit(c.column).alias("column"),
+            (F.lit(None) if c.check == "not_null" else F.col(c.column)).cast("double").alias("value")))
+        for c in checks if c.offends is not None])
+    return df.select(
+        F.lit(table_name).alias("table_name"), F.col(entity).alias("entity"), period.alias("period"),
+        landed_at.cast("timestamp").alias("landed_at"),
+        F.explode(F.filter(found, lambda f: f.isNotNull())).alias("f")).select(
+        "table_name", "f.check", "f.column", "entity", "period", "f.value", "landed_at")
 
 
 def run_checks(df: DataFrame, table_name: str, checks: Sequence[Check]) -> DataFrame:

@@ -8,7 +8,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caravan import schemas
 from caravan.functions.timefmt import LOCAL_UTC_OFFSET_HOURS
+from caravan.operators.lake import read_snapshot
 from caravan.sources.tables import read_feed
 
 
@@ -60,6 +62,14 @@ def feeds(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     return [read_feed(spark, root, n) for n in names]
 
 
+def published_table(spark: SparkSession, published: str, name: str) -> DataFrame:
+    """The version of a built table that readers see below the folder ``published``; no rows
+    before the first."""
+    schema, _ = schemas.PUBLISHED[name]
+    table = read_snapshot(spark, f"{published.rstrip('/')}/{name}", schema)
+    return spark.createDataFrame([], schema) if table is None else table
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write a built table to a new folder and return it read back from there."""
     df.write.mode("errorifexists").parquet(path)

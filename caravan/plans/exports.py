@@ -10,11 +10,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caravan import schemas
-from caravan.operators.lake import write_json_array, write_text_file
+from caravan.operators.lake import current_version, write_json_array, write_text_file
 from caravan.operators.serving import attach_label, trailing_window, with_position
 from caravan.plans import gates, indicators, market, weather
-from caravan.plans.common import feeds
+from caravan.plans.common import feeds, published_table
 from caravan.session import work_dir
 
 EXTRACT_FILES = ("market_summary.json", "weather_daily.json", "econ.json")
@@ -102,16 +101,14 @@ def export_all(spark: SparkSession, root: str, out: str, as_of: dt.datetime | No
     return write_extracts(spark, extracts(spark, root), out, as_of, source)
 
 
-def published_extracts(spark: SparkSession, publisher: gates.Publisher) -> dict[str, DataFrame]:
-    """The extracts of the tables that have a published version; the others are left out, so
-    that their files from earlier runs stay."""
-    files = {"market_summary.json": ("market_summary", schemas.MARKET_SUMMARY),
-             "weather_daily.json": ("weather_daily", schemas.WEATHER_DAILY),
-             "econ.json": ("stg_indicators", schemas.STG_INDICATORS)}
-    paths = {file: publisher.published(table) for file, (table, _) in files.items()}
-    tables = [spark.read.schema(schema).parquet(paths[file]) if paths[file]
-              else spark.createDataFrame([], schema) for file, (_, schema) in files.items()]
-    return {file: df for file, df in extracts_of(*tables).items() if paths[file]}
+def published_extracts(spark: SparkSession, published: str) -> dict[str, DataFrame]:
+    """The extracts of the tables that have a published version below the folder ``published``; the
+    others are left out, so that their files from earlier runs stay."""
+    tables = {"market_summary.json": "market_summary", "weather_daily.json": "weather_daily",
+              "econ.json": "stg_indicators"}
+    parts = extracts_of(*[published_table(spark, published, name) for name in tables.values()])
+    return {file: df for file, df in parts.items()
+            if current_version(spark, f"{published}/{tables[file]}")}
 
 
 def json_extract_export(spark: SparkSession, root: str) -> DataFrame:
@@ -154,8 +151,7 @@ def nightly_build(spark: SparkSession, root: str, as_of=None, home: str | None =
         "stg_indicators": lambda: indicator_values,
     })
     status = status.checkpoint(eager=True)
-    pub = gates.Publisher(spark, f"{work}/published")
-    parts = published_extracts(spark, pub)
+    parts = published_extracts(spark, f"{work}/published")
     if parts:
         write_extracts(spark, parts, f"{work}/exports")
     return status

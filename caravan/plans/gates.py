@@ -8,11 +8,12 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caravan import schemas
 from caravan.operators import quality as Q
-from caravan.operators.lake import current_version, publish_version
+from caravan.operators.lake import current_version, publish_version, write_for_lookups
 from caravan.plans import indicators, market, weather
 from caravan.plans.common import as_local, feeds, log_checks
 from caravan.session import work_dir
@@ -42,6 +43,38 @@ def quality_gate_report(spark: SparkSession, root: str, as_of=None) -> DataFrame
     ])
 
 
+def check_failure_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Every row of the five built tables that fails a check of single rows, once per check, with
+    the offending value and when the row it was staged from landed.
+
+    There are as many rows for a check as quality_gate_report counts failures. The marts have no
+    landing time, since many landed rows make up each of theirs.
+    """
+    landed = ["fetched_at"]
+    bars, tickers, obs, payloads, catalog = feeds(
+        spark, root, "price_bars", "tickers", "weather_obs", "indicator_payloads", "indicators")
+    prices = market.stage_prices(bars, tickers, landed)
+    readings = weather.stage_weather(obs, landed)
+    values = indicators.build_run(payloads, catalog, indicators.latest_complete_run(payloads), landed)
+    any_time = as_local(None)  # only checks of whole tables depend on it
+
+    def day(column: str) -> Column:
+        return F.date_format(column, "yyyy-MM-dd")
+
+    return _union([
+        Q.failing_rows(prices, "stg_prices", market.price_checks(any_time), "ticker",
+                       day("trade_date"), F.col("fetched_at")),
+        Q.failing_rows(readings, "stg_weather", weather.weather_checks(any_time), "city",
+                       F.date_format("observed_at", "yyyy-MM-dd HH:mm:ss"), F.col("fetched_at")),
+        Q.failing_rows(values, "stg_indicators", indicators.indicator_checks(), "indicator_code",
+                       F.col("year").cast("string"), F.col("fetched_at")),
+        Q.failing_rows(market.build_market_summary(prices), "market_summary",
+                       market.summary_checks(), "sector", day("trade_date"), F.lit(None)),
+        Q.failing_rows(weather.daily_rollup(readings), "weather_daily", weather.daily_checks(),
+                       "city", day("obs_date"), F.lit(None)),
+    ])
+
+
 class Publisher:
     """Versioned publishing of built tables under one folder.
 
@@ -58,7 +91,7 @@ class Publisher:
 
     def write_candidate(self, df: DataFrame, table: str, run: str) -> DataFrame:
         path = self.candidate_path(table, run)
-        df.write.mode("errorifexists").parquet(path)
+        write_for_lookups(df, path, schemas.PUBLISHED[table][1])
         return self.spark.read.schema(df.schema).parquet(path)
 
     def publish(self, table: str, run: str) -> None:

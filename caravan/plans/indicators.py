@@ -3,6 +3,8 @@ indicators, and the dashboard's latest values and cards."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from caravan.operators.normalize import envelope_records
 from caravan.operators.payloads import classify
 from caravan.operators.serving import labels_for, with_position
 from caravan.operators.timeseries import latest_per_key
-from caravan.plans.common import feeds, log_checks, report_load, write_table
+from caravan.plans.common import feeds, log_checks, published_table, report_load, write_table
 from caravan.session import work_dir
 
 
@@ -34,23 +36,27 @@ def latest_complete_run(payloads: DataFrame) -> DataFrame:
         F.col("run_id").isNotNull())
 
 
-def records_of_runs(payloads: DataFrame) -> DataFrame:
-    """Records of every usable payload: payload_id, run_id, indicator_code, year, value."""
+def records_of_runs(payloads: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Records of every usable payload: payload_id, run_id, indicator_code, year, value, and the
+    payload's columns ``keep``."""
     usable = classify(payloads).where("ok")
     return envelope_records(usable).select("payload_id", "run_id", "indicator_code", "year",
-                                           "value")
+                                           "value", *keep)
 
 
-def stage_indicators(records: DataFrame, catalog: DataFrame) -> DataFrame:
+def stage_indicators(records: DataFrame, catalog: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per (indicator_code, year) of catalog codes, the greatest value when a year
-    repeats, with the catalog's name."""
+    repeats, with the catalog's name. The records' columns ``keep`` stay too; of equal values the
+    record with the greatest of them is taken."""
     named = records.join(catalog.select("indicator_code", "indicator_name"), "indicator_code")
-    best = keep_best(named, ["indicator_code", "year"], [F.col("value").desc()])
+    best = keep_best(named, ["indicator_code", "year"],
+                     [F.col("value").desc(), *[F.col(c).desc() for c in keep]])
     return best.select("indicator_code", "indicator_name", F.col("year").cast("int"),
-                       F.col("value").cast("double"))
+                       F.col("value").cast("double"), *keep)
 
 
-def build_run(payloads: DataFrame, catalog: DataFrame, run_id) -> DataFrame:
+def build_run(payloads: DataFrame, catalog: DataFrame, run_id, keep: Sequence[str] = ()
+              ) -> DataFrame:
     """Staged indicators of one run; empty when the run has a failed fetch.
 
     ``run_id`` is a number or a one-row DataFrame with a ``run_id`` column.
@@ -61,7 +67,7 @@ def build_run(payloads: DataFrame, catalog: DataFrame, run_id) -> DataFrame:
         of_run = payloads.where(F.col("run_id") == F.lit(run_id))
     complete = run_outcomes(of_run).where("complete").select("run_id")
     of_run = of_run.join(complete, "run_id", "left_semi")
-    return stage_indicators(records_of_runs(of_run), catalog)
+    return stage_indicators(records_of_runs(of_run, keep), catalog, keep)
 
 
 def indicator_checks() -> list[Q.Check]:
@@ -70,7 +76,12 @@ def indicator_checks() -> list[Q.Check]:
             Q.between("year", 1960, 2100), Q.row_count(1)]
 
 
-def staged_from(spark: SparkSession, root: str, run_id=None) -> DataFrame:
+def staged_from(spark: SparkSession, root: str, run_id=None, published: str | None = None
+                ) -> DataFrame:
+    """The staged indicators: those published below the folder ``published``, or built from a run
+    of the feed, by default the latest complete one."""
+    if published:
+        return published_table(spark, published, "stg_indicators")
     payloads, catalog = feeds(spark, root, "indicator_payloads", "indicators")
     run = latest_complete_run(payloads) if run_id is None else run_id
     return build_run(payloads, catalog, run)
@@ -116,9 +127,10 @@ def envelope_records_to_rows(spark: SparkSession, root: str) -> DataFrame:
     return records_of_runs(payloads)
 
 
-def latest_indicator_values(spark: SparkSession, root: str) -> DataFrame:
+def latest_indicator_values(spark: SparkSession, root: str, published: str | None = None
+                            ) -> DataFrame:
     """The latest year's row of each staged indicator."""
-    return latest_per_key(staged_from(spark, root), ["indicator_code"], "year")
+    return latest_per_key(staged_from(spark, root, published=published), ["indicator_code"], "year")
 
 
 def indicator_since_extract(spark: SparkSession, root: str, year: int = 2000) -> DataFrame:

@@ -10,6 +10,7 @@ aggregates.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from caravan.operators.serving import (
 from caravan.operators.timeseries import (
     newest_per_key, period_change, sector_daily_summary, top_movers,
 )
-from caravan.plans.common import as_local, feeds, log_checks, write_table
+from caravan.plans.common import as_local, feeds, log_checks, published_table, write_table
 from caravan.session import work_dir
 
 def summary_order() -> list:
@@ -37,15 +38,15 @@ def summary_order() -> list:
 
 # ---- builders -------------------------------------------------------------------------------
 
-def stage_prices(bars: DataFrame, tickers: DataFrame) -> DataFrame:
+def stage_prices(bars: DataFrame, tickers: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Staged prices: catalog tickers only (company and sector from the catalog), closes
     present, one bar per (trade_date, ticker) with the highest volume, staged types.
     Prices are kept as landed; bars with a close of zero or less stay and the checks report
-    them."""
+    them. Of the chosen bars, the landed columns ``keep`` stay too."""
     enriched = catalog_enrich(bars, tickers, "ticker", ["company", "sector"])
     kept = require_measure(enriched, "close")
     return typed_prices(keep_best(kept, ["trade_date", "ticker"], bar_preference()),
-                        nan_prices_to_null=False)
+                        nan_prices_to_null=False, keep=keep)
 
 
 def price_checks(as_of: dt.datetime) -> list[Q.Check]:
@@ -76,12 +77,18 @@ def build_market_summary(staged: DataFrame) -> DataFrame:
     return sector_daily_summary(price_changes(staged))
 
 
-def staged_from(spark: SparkSession, root: str) -> DataFrame:
+def staged_from(spark: SparkSession, root: str, published: str | None = None) -> DataFrame:
+    """The staged prices: those published below the folder ``published``, or built from the feeds."""
+    if published:
+        return published_table(spark, published, "stg_prices")
     bars, tickers = feeds(spark, root, "price_bars", "tickers")
     return stage_prices(bars, tickers)
 
 
-def summary_from(spark: SparkSession, root: str) -> DataFrame:
+def summary_from(spark: SparkSession, root: str, published: str | None = None) -> DataFrame:
+    """The market summary: the published one, or built from the feeds."""
+    if published:
+        return published_table(spark, published, "market_summary")
     return build_market_summary(staged_from(spark, root))
 
 
@@ -179,28 +186,32 @@ def market_summary_ordered(spark: SparkSession, root: str) -> DataFrame:
     return with_position(summary_from(spark, root), "trade_date", summary_order())
 
 
-def latest_summary(spark: SparkSession, root: str, limit: int = 50) -> DataFrame:
+def latest_summary(spark: SparkSession, root: str, limit: int = 50,
+                   published: str | None = None) -> DataFrame:
     """The newest summary rows, newest day first, at most min(limit, 500)."""
     n = checked_limit(limit, 500)
-    return first_n_with_position(summary_from(spark, root), summary_order(), n)
+    return first_n_with_position(summary_from(spark, root, published), summary_order(), n)
 
 
-def market_trailing_extract(spark: SparkSession, root: str, days: int = 14) -> DataFrame:
+def market_trailing_extract(spark: SparkSession, root: str, days: int = 14,
+                            published: str | None = None) -> DataFrame:
     """Summary rows within ``days`` days of the mart's latest day, in published order."""
-    return with_position(trailing_window(summary_from(spark, root), "trade_date", days),
+    return with_position(trailing_window(summary_from(spark, root, published), "trade_date", days),
                          "trade_date", summary_order())
 
 
-def latest_session_sector_volume(spark: SparkSession, root: str) -> DataFrame:
+def latest_session_sector_volume(spark: SparkSession, root: str, published: str | None = None
+                                 ) -> DataFrame:
     """Total volume by sector on the latest session, also in millions at 1 decimal."""
-    latest = latest_only(summary_from(spark, root), "trade_date")
+    latest = latest_only(summary_from(spark, root, published), "trade_date")
     return latest.select("trade_date", "sector", "total_volume",
                          millions("total_volume", 1).alias("volume_millions"))
 
 
-def latest_session_movers(spark: SparkSession, root: str) -> DataFrame:
+def latest_session_movers(spark: SparkSession, root: str, published: str | None = None
+                          ) -> DataFrame:
     """Top gainer and loser per sector on the latest session with display text."""
-    latest = latest_only(summary_from(spark, root), "trade_date")
+    latest = latest_only(summary_from(spark, root, published), "trade_date")
     return latest.select(
         "trade_date", "sector", "top_gainer", "top_gainer_change_pct",
         signed_percent("top_gainer_change_pct").alias("gainer_display"),
@@ -211,13 +222,13 @@ def latest_session_movers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ticker_history(spark: SparkSession, root: str, ticker: str | None = None,
-                   limit: int = 30) -> DataFrame:
+                   limit: int = 30, published: str | None = None) -> DataFrame:
     """The newest staged rows of one ticker (argument upper-cased), at most min(limit, 365).
 
     Without a ticker, the first catalog ticker in binary order, given in lower case.
     """
     n = checked_limit(limit, 365)
-    staged = staged_from(spark, root)
+    staged = staged_from(spark, root, published)
     if ticker is None:
         (tickers,) = feeds(spark, root, "tickers")
         ticker = tickers.agg(F.min("ticker")).first()[0].lower()

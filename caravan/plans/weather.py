@@ -4,6 +4,7 @@ payload side: stored responses -> readings per poll batch -> the raw weather lak
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,9 @@ from caravan.operators.serving import (
     with_position,
 )
 from caravan.operators.timeseries import daily_rollup, newest_per_key
-from caravan.plans.common import as_local, feeds, log_checks, report_load, write_table
+from caravan.plans.common import (
+    as_local, feeds, log_checks, published_table, report_load, write_table,
+)
 from caravan.session import work_dir
 from caravan.sources.lake import lake_scan
 
@@ -37,12 +40,12 @@ LAKE_READINGS = schemas.struct_of(
 
 # ---- builders -------------------------------------------------------------------------------
 
-def stage_weather(obs: DataFrame) -> DataFrame:
+def stage_weather(obs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Staged hourly weather: readings with a temperature, one per (city, observed_at), the
     newest landing winning (ties: greatest temperature, humidity, wind). Values pass through,
-    glitches included; the checks report them."""
+    glitches included; the checks report them. The landed columns ``keep`` stay too."""
     with_temp = obs.where(F.col("temperature_c").isNotNull())
-    return dedup_readings(with_temp).select(*READING_COLUMNS)
+    return dedup_readings(with_temp).select(*READING_COLUMNS, *keep)
 
 
 def weather_checks(as_of: dt.datetime) -> list[Q.Check]:
@@ -60,17 +63,24 @@ def daily_checks() -> list[Q.Check]:
     return [Q.not_null("obs_date"), Q.not_null("city"), Q.between("hours_reported", 1, 24)]
 
 
-def staged_from(spark: SparkSession, root: str) -> DataFrame:
+def staged_from(spark: SparkSession, root: str, published: str | None = None) -> DataFrame:
+    """The staged weather: that published below the folder ``published``, or built from the feed."""
+    if published:
+        return published_table(spark, published, "stg_weather")
     (obs,) = feeds(spark, root, "weather_obs")
     return stage_weather(obs)
 
 
-def daily_from(spark: SparkSession, root: str) -> DataFrame:
+def daily_from(spark: SparkSession, root: str, published: str | None = None) -> DataFrame:
+    """The daily weather: the published one, or built from the feed."""
+    if published:
+        return published_table(spark, published, "weather_daily")
     return daily_rollup(staged_from(spark, root))
 
 
-def trailing_from(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
-    return trailing_window(daily_from(spark, root), "obs_date", days)
+def trailing_from(spark: SparkSession, root: str, days: int = 7, published: str | None = None
+                  ) -> DataFrame:
+    return trailing_window(daily_from(spark, root, published), "obs_date", days)
 
 
 def daily_order() -> list:
@@ -117,9 +127,10 @@ def weather_obs_dedup(spark: SparkSession, root: str) -> DataFrame:
     return dedup_readings(obs).select(*schemas.WEATHER_OBS.fieldNames())
 
 
-def weather_trailing_extract(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
+def weather_trailing_extract(spark: SparkSession, root: str, days: int = 7,
+                             published: str | None = None) -> DataFrame:
     """Daily rows within ``days`` days of the latest day, by date then city."""
-    return with_position(trailing_from(spark, root, days), "obs_date", daily_order())
+    return with_position(trailing_from(spark, root, days, published), "obs_date", daily_order())
 
 
 def dense_series_grid(spark: SparkSession, root: str) -> DataFrame:
@@ -136,14 +147,14 @@ def city_labels(spark: SparkSession, root: str, lang: str = "en") -> DataFrame:
 
 
 def city_history(spark: SparkSession, root: str, city: str | None = None,
-                 hours: int = 24) -> DataFrame:
+                 hours: int = 24, published: str | None = None) -> DataFrame:
     """The newest staged readings of one city (argument lower-cased), at most min(hours, 168)
     rows. Without a city, the first catalog city in binary order, given in upper case."""
     n = checked_limit(hours, 168, "hours")
     if city is None:
         (cities,) = feeds(spark, root, "cities")
         city = cities.agg(F.min("city")).first()[0].upper()
-    one = staged_from(spark, root).where(F.col("city") == F.lower(F.lit(city)))
+    one = staged_from(spark, root, published).where(F.col("city") == F.lower(F.lit(city)))
     return first_n_with_position(one, [F.col("observed_at").desc()], n).select(
         "position", *READING_COLUMNS)
 

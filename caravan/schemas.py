@@ -99,3 +99,12 @@ WEATHER_DAILY = struct_of(
     ("avg_temperature_c", D), ("avg_humidity_pct", D), ("max_wind_speed_kmh", D),
     ("hours_reported", L),
 )
+
+# The built tables that are published, and the columns that lookups in them filter and sort by.
+PUBLISHED = {
+    "stg_prices": (STG_PRICES, ["ticker", "trade_date"]),
+    "stg_weather": (STG_WEATHER, ["city", "observed_at"]),
+    "stg_indicators": (STG_INDICATORS, ["indicator_code", "year"]),
+    "market_summary": (MARKET_SUMMARY, ["trade_date", "sector"]),
+    "weather_daily": (WEATHER_DAILY, ["obs_date", "city"]),
+}
