@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Callable
+from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from caravan import schemas
@@ -15,19 +17,21 @@ from caravan.sources.tables import read_feed
 
 
 log = logging.getLogger("caravan")
-
-
-def report_load(job: str, rows: DataFrame, **fields) -> dict:
-    """Log a load profile: rows, distinct entities and latest time of the landed rows, plus
-    fixed fields such as the path. One aggregate over rows that are already materialised."""
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for name, (kind, column) in fields.pop("measures", {}).items():
-        measure = {"distinct": F.count_distinct, "max": F.max, "count": F.count}[kind]
-        aggs.append(measure(column).alias(name))
-    profile = rows.agg(*aggs).first().asDict()
-    profile.update(fields)
-    log.info("%s: %s", job, profile)
-    return profile
+T = TypeVar("T")
+
+
+def report_load(job: str, rows: DataFrame, load: Callable[[DataFrame], T], **fields) -> T:
+    """Run ``load`` on the rows and log their profile: how many they are, distinct entities and
+    latest time, plus fixed fields such as the path. The rows are measured on their way through the
+    load's first job, so they are computed once. ``distinct`` measures are for keys that a catalog
+    bounds, since their values are gathered."""
+    measures = {"distinct": lambda c: F.size(F.collect_set(c)), "max": F.max, "count": F.count}
+    profile = Observation()
+    result = load(rows.observe(profile, F.count(F.lit(1)).alias("rows"), *[
+        measures[kind](column).alias(name)
+        for name, (kind, column) in fields.pop("measures", {}).items()]))
+    log.info("%s: %s", job, profile.get | fields)
+    return result
 
 
 def log_checks(report: DataFrame) -> list:

@@ -99,13 +99,13 @@ def load_snapshot(spark: SparkSession, root: str, snapshot_root: str, run_id=Non
     An empty result (a failed run, or nothing usable) fails before anything is written, so
     the previous snapshot stays as it was. Returns the new snapshot's rows.
     """
-    rows = staged_from(spark, root, run_id).checkpoint(eager=True)
+    rows = staged_from(spark, root, run_id)
     if rows.isEmpty():
         raise RuntimeError(f"indicator load: run {run_id or 'latest'} yields no rows")
-    report_load("indicator_load", rows, run=str(run_id or "latest complete"), path=snapshot_root,
-                measures={"indicators": ("distinct", "indicator_code"),
-                          "latest_year": ("max", "year")})
-    path = replace_snapshot(rows, snapshot_root)
+    path = report_load("indicator_load", rows, lambda rows: replace_snapshot(rows, snapshot_root),
+                       run=str(run_id or "latest complete"), path=snapshot_root,
+                       measures={"indicators": ("distinct", "indicator_code"),
+                                 "latest_year": ("max", "year")})
     return spark.read.schema(schemas.STG_INDICATORS).parquet(path)
 
 

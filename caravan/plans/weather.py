@@ -272,15 +272,15 @@ def load_readings(spark: SparkSession, root: str, out: str) -> DataFrame:
     payloads, cities = feeds(spark, root, "weather_payloads", "cities")
     classified = P.parsed_payloads(payloads).persist()
     quarantine_failed_batches(classified, f"{out}/_quarantine_batches")
-    readings = P.batch_readings(payloads, cities, classified).checkpoint(eager=True)
+    readings = report_load(
+        "weather_payload_load", P.batch_readings(payloads, cities, classified),
+        lambda rows: rows.checkpoint(eager=True), path=f"{out}/weather",
+        measures={"cities": ("distinct", "city"), "latest_observation": ("max", "observed_at"),
+                  **{f"{p}_rows": ("count", F.when(F.col("provider") == p, 1))
+                     for p in (P.PRIMARY, P.FALLBACK)}})
     classified.unpersist()
     if readings.isEmpty():
         raise RuntimeError("weather load: no poll batch yielded a reading")
-    report_load("weather_payload_load", readings, path=f"{out}/weather",
-                measures={"cities": ("distinct", "city"), "batches": ("distinct", "batch_id"),
-                          "latest_observation": ("max", "observed_at"),
-                          **{f"{p}_rows": ("count", F.when(F.col("provider") == p, 1))
-                             for p in (P.PRIMARY, P.FALLBACK)}})
     return readings
 
 
