@@ -3,8 +3,9 @@ poll responses -> the raw weather lake with per-batch failover."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from caravan import schemas
 from caravan.functions.timefmt import date_label, instant_to_local
@@ -28,6 +29,10 @@ STREAM_STAGED = schemas.struct_of(
 DAILY_LAKE = schemas.struct_of(*[(f.name, f.dataType) for f in schemas.WEATHER_DAILY.fields],
                              ("date", schemas.S))
 
+# The hours each city reported on a day, in order.
+CITY_HOURS = schemas.struct_of(("city", schemas.S), ("hours", ArrayType(schemas.NTZ)),
+                               ("date", schemas.S))
+
 READING_COLUMNS = schemas.HOURLY_READINGS.fieldNames()
 
 
@@ -40,9 +45,10 @@ def within_lookback(readings: DataFrame, hours: int = LOOKBACK_HOURS) -> DataFra
         & (F.col("observed_at") >= landed - F.make_dt_interval(hours=F.lit(hours))))
 
 
-def upsert_hourly(batch: DataFrame, staged_root: str, daily_root: str | None = None) -> None:
+def upsert_hourly(batch: DataFrame, staged_root: str, daily_root: str | None = None,
+                  hours_root: str | None = None) -> None:
     """Merge one micro-batch into the staged hourly table (newest landing wins per city and
-    hour) and, if given, rebuild the daily roll-up rows of the dates it touched."""
+    hour) and, if given, rebuild the daily roll-up and the reported hours of the dates it touched."""
     rows = within_lookback(batch)
     best = keep_best(rows, ["city", "observed_at"], reading_preference())
     best = best.withColumn("date", date_label("observed_at")).select(*STREAM_STAGED.fieldNames())
@@ -51,6 +57,10 @@ def upsert_hourly(batch: DataFrame, staged_root: str, daily_root: str | None = N
     if daily_root is not None:
         daily = daily_rollup(merged).withColumn("date", date_label("obs_date"))
         overwrite_partitions(daily.select(*DAILY_LAKE.fieldNames()), daily_root)
+    if hours_root is not None:
+        hours = merged.groupBy("city", "date").agg(F.sort_array(F.collect_list("observed_at"))
+                                                   .alias("hours"))
+        overwrite_partitions(hours.select(*CITY_HOURS.fieldNames()), hours_root)
 
 
 def _run(stream: DataFrame, process, checkpoint: str, every: str | None = None) -> None:
@@ -68,13 +78,13 @@ def _run(stream: DataFrame, process, checkpoint: str, every: str | None = None)
 def run_weather_ingest(spark: SparkSession, source_root: str, staged_root: str,
                        checkpoint: str, daily_root: str | None = None,
                        max_files_per_trigger: int | None = None,
-                       every: str | None = None) -> None:
+                       every: str | None = None, hours_root: str | None = None) -> None:
     """Process every landed weather file not yet seen, then stop; or, with ``every``, keep
     processing new files on that interval. Restartable from the checkpoint."""
     stream = stream_feed(spark, source_root, "weather_obs", max_files_per_trigger)
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        upsert_hourly(batch, staged_root, daily_root)
+        upsert_hourly(batch, staged_root, daily_root, hours_root)
 
     _run(stream, process, checkpoint, every)
 
@@ -102,6 +112,37 @@ def weather_stream_daily_rollup(spark: SparkSession, root: str) -> DataFrame:
     return read_daily(spark, f"{work}/weather_daily")
 
 
+def outages(reported: DataFrame, hours: int = 6) -> DataFrame:
+    """The silences of more than ``hours`` hours of every city, from the hours reported by day:
+    between two readings, or since the last one up to the latest reading of any city (an outage that
+    lasts has no ``next_reading``).
+
+    A city has one row a day here, so its whole history is a short window; a late reading changes
+    its day's row, and with it the outages found next.
+    """
+    latest = reported.agg(F.max(F.element_at("hours", -1))).scalar()
+    following = F.lead(F.get("hours", F.lit(0))).over(Window.partitionBy("city").orderBy("date"))
+    times = reported.select("city", "hours", following.alias("following"), latest.alias("latest"))
+    silences = F.zip_with(
+        "hours", F.concat(F.slice("hours", F.lit(2), F.size("hours")), F.array("following")),
+        lambda last, after: F.struct(last.alias("last_reading"), after.alias("next_reading")))
+    until = F.coalesce("next_reading", "latest")
+    return (times.select("city", "latest", F.inline(silences))
+            .where(until > F.col("last_reading") + F.make_dt_interval(hours=F.lit(hours)))
+            .select("city", "last_reading", "next_reading",
+                    F.timestamp_diff("HOUR", F.col("last_reading"), until).alias("silent_hours")))
+
+
+def weather_station_outages(spark: SparkSession, root: str, hours: int = 6,
+                            home: str | None = None) -> DataFrame:
+    """Cities that fell silent for more than ``hours`` hours, kept current as readings stream in.
+    ``home`` keeps the stream's tables and progress from run to run."""
+    home = home or work_dir(spark, "station_outages")
+    run_weather_ingest(spark, root, f"{home}/stg_weather", f"{home}/_checkpoint",
+                       hours_root=f"{home}/city_hours")
+    return outages(lake_scan(spark, f"{home}/city_hours", CITY_HOURS), hours)
+
+
 # ---- poll responses -> raw lake -------------------------------------------------------------
 
 STORED_PAYLOADS = schemas.struct_of(
