@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from caravan.operators.clean import keep_best
-from caravan.sources.lake import lake_scan
+from caravan.sources.lake import path_exists, read_partitions
 
 
 def overwrite_partitions(df: DataFrame, dataset_root: str, partition_column: str = "date") -> None:
@@ -35,13 +35,8 @@ def overwrite_partitions(df: DataFrame, dataset_root: str, partition_column: str
 
 
 def dataset_exists(spark: SparkSession, path: str) -> bool:
-    """True when a Parquet dataset can be read at ``path`` (False when the path is missing or
-    holds no data files yet)."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
+    """True when something has been written at ``path``. No partition is listed for it."""
+    return path_exists(spark, path)
 
 
 def merge_partitions(batch: DataFrame, dataset_root: str, schema: StructType,
@@ -50,24 +45,20 @@ def merge_partitions(batch: DataFrame, dataset_root: str, schema: StructType,
     """Merge ``batch`` into the partitions it touches: per partition and key, the first row under
     ``order`` among the stored rows and the batch wins. Untouched partitions are not written.
 
-    The lowest and highest label of the batch bound the partitions that are read, whatever the
-    batch's plan is, and a semi-join picks the touched ones among them. When stored rows take part, the merged rows are
-    checkpointed before the overwrite, which cuts the lineage and lets the job replace the
-    folders it just read. Returns the rows of the touched partitions, read back.
+    Only the folders of the touched partitions are listed and read, so that a small batch costs the
+    same in a lake of any size. When stored rows take part, the merged rows are checkpointed before
+    the overwrite, which cuts the lineage and lets the job replace the folders it just read. Returns
+    the rows of the touched partitions, read back.
     """
     spark = batch.sparkSession
-    cols = schema.fieldNames()
-    batch = batch.select(*cols)
+    batch = batch.select(*schema.fieldNames())
     keys = list(dict.fromkeys([*keys, partition_column]))
-    touched = batch.select(partition_column).distinct()
-    low, high = batch.agg(F.min(partition_column), F.max(partition_column)).first()
+    labels = [r[0] for r in batch.select(partition_column).distinct().collect() if r[0] is not None]
 
     def in_lake() -> DataFrame:
-        return (lake_scan(spark, dataset_root, schema, partition_column)
-                .where(F.col(partition_column).between(low, high))
-                .join(touched, partition_column, "left_semi"))
+        return read_partitions(spark, dataset_root, schema, labels, partition_column)
 
-    if low is None:
+    if not labels:
         return batch.limit(0)
     if dataset_exists(spark, dataset_root):
         merged = keep_best(in_lake().unionByName(batch), keys, order).checkpoint(eager=True)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caravan.functions import jsonpath as J
-from caravan.functions.timefmt import instant_to_local
+from caravan.functions.timefmt import date_label, instant_to_local
 from caravan.operators.normalize import nested_series, zip_hourly_arrays
 
 PRIMARY, FALLBACK = "grid", "point"
@@ -77,6 +77,14 @@ def not_after_fetch(readings: DataFrame) -> DataFrame:
     return readings.where(F.col("observed_at") <= instant_to_local("fetched_at"))
 
 
+def reading_dates(classified: DataFrame) -> DataFrame:
+    """The date labels of all readings that the usable responses of either provider could give."""
+    readings = [f(classified).select("observed_at", "fetched_at")
+                for f in (primary_readings, fallback_readings)]
+    return not_after_fetch(readings[0].unionByName(readings[1])).select(
+        date_label("observed_at").alias("date")).distinct()
+
+
 def parsed_payloads(payloads: DataFrame) -> DataFrame:
     """Distinct responses with their parsed document and usability, without the raw body.
 

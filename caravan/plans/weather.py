@@ -329,9 +329,10 @@ def weather_lake_incremental_merge(spark: SparkSession, root: str) -> DataFrame:
     Merging all batches at once gives the lake that merging them one by one in fetch order
     gives, since the newest batch wins each hour either way.
     """
-    lake = f"{work_dir(spark, 'weather_lake')}/weather"
+    out = work_dir(spark, "weather_lake")
     merged = merge_partitions(
-        lake_rows(readings_from(spark, root)), lake, LAKE_READINGS, ["city", "observed_at"],
+        lake_rows(load_readings(spark, root, out)), f"{out}/weather", LAKE_READINGS,
+        ["city", "observed_at"],
         [F.col("batch_fetched_at").desc(), F.col("batch_id").desc()])
     return merged.select(*READING_COLUMNS, "provider", "batch_id")
 

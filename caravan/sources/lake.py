@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -25,6 +27,26 @@ def lake_scan(spark: SparkSession, dataset_root: str, schema: StructType,
     return df.select(*[F.col(f.name) for f in schema.fields])
 
 
+def read_partitions(spark: SparkSession, dataset_root: str, schema: StructType,
+                    labels: Iterable, partition_column: str = "date") -> DataFrame:
+    """The rows of the partitions with the given labels; those that don't exist have none. Only their
+    folders are listed, however many the dataset has."""
+    folders = [f"{dataset_root.rstrip('/')}/{partition_column}={label}" for label in labels]
+    folders = [folder for folder in folders if path_exists(spark, folder)]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    data = StructType([f for f in schema.fields if f.name != partition_column]
+                      + [f for f in schema.fields if f.name == partition_column])
+    return (spark.read.schema(data).option("basePath", dataset_root).parquet(*folders)
+            .select(*schema.fieldNames()))
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on any file system that Spark reads."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+
+
 def price_range_source(spark: SparkSession, root: str, start: str, end: str,
                        catalog: DataFrame | None = None) -> DataFrame:
     """Every delivered bar of catalog tickers with ``start <= trade_date <= end``.

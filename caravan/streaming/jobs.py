@@ -11,11 +11,11 @@ from caravan import schemas
 from caravan.functions.timefmt import date_label, instant_to_local
 from caravan.operators import payloads as P
 from caravan.operators.clean import keep_best, reading_preference
-from caravan.operators.lake import dataset_exists, merge_partitions, overwrite_partitions
+from caravan.operators.lake import merge_partitions, overwrite_partitions
 from caravan.operators.timeseries import daily_rollup
 from caravan.plans.weather import LAKE_READINGS
 from caravan.session import work_dir
-from caravan.sources.lake import lake_scan, stream_feed
+from caravan.sources.lake import lake_scan, read_partitions, stream_feed
 from caravan.sources.tables import read_feed
 
 # Readings older than this, relative to their landing time, are outside the lookback.
@@ -157,7 +157,8 @@ def upsert_payloads(batch: DataFrame, cities: DataFrame, store_root: str,
     1. Keep the responses, one per payload_id, partitioned by poll batch.
     2. Recompute the readings of every poll batch the micro-batch touched from all of its
        responses seen so far (failover decided on the whole batch).
-    3. Replace those batches' readings in the per-date readings store.
+    3. Replace those batches' readings in the per-date readings store, of which only the dates that
+       their responses speak of are read.
     4. Rebuild the lake rows of the touched dates: the reading of the batch fetched last.
 
     A date whose every reading was withdrawn (its batch failed over once more responses
@@ -169,22 +170,18 @@ def upsert_payloads(batch: DataFrame, cities: DataFrame, store_root: str,
     merged = merge_partitions(payloads, store_root, STORED_PAYLOADS, ["payload_id"],
                               [F.col("fetched_at").desc()], partition_column="batch_id")
     touched = merged.select("batch_id").distinct()
-    new = P.batch_readings(merged.select(*schemas.WEATHER_PAYLOADS.fieldNames()), cities)
+    parsed = P.parsed_payloads(merged.select(*schemas.WEATHER_PAYLOADS.fieldNames())).persist()
+    new = P.batch_readings(merged, cities, parsed)
     new = new.withColumn("date", date_label("observed_at")).select(*LAKE_READINGS.fieldNames())
-    if dataset_exists(spark, readings_root):
-        stored = live_rows(lake_scan(spark, readings_root, LAKE_READINGS))
-        old_of_touched = stored.join(touched, "batch_id", "left_semi")
-        dates = old_of_touched.select("date").union(new.select("date")).distinct()
-        others = stored.join(dates, "date", "left_semi").join(touched, "batch_id", "left_anti")
-        rows = others.unionByName(new)
-    else:
-        dates = new.select("date").distinct()
-        rows = new
-    emptied = dates.join(rows.select("date").distinct(), "date", "left_anti")
+    labels = [r[0] for r in P.reading_dates(parsed).collect()]
+    stored = live_rows(read_partitions(spark, readings_root, LAKE_READINGS, labels))
+    rows = stored.join(touched, "batch_id", "left_anti").unionByName(new)
+    emptied = stored.select("date").distinct().join(rows.select("date"), "date", "left_anti")
     markers = emptied.select(*[F.col("date") if f.name == "date"
                                else F.lit(None).cast(f.dataType).alias(f.name)
                                for f in LAKE_READINGS.fields])
     rows = rows.unionByName(markers).checkpoint(eager=True)
+    parsed.unpersist()
     overwrite_partitions(rows, readings_root)
     final = keep_best(live_rows(rows), ["city", "observed_at"],
                       [F.col("batch_fetched_at").desc(), F.col("batch_id").desc()])

@@ -90,5 +90,5 @@ def test_merge_keeps_a_key_in_each_partition_and_prunes_to_the_batch(spark, scra
                                   [F.col("v").desc()])
     got = {(r.date, r.v) for r in lake_scan(spark, f"{scratch}/lake", schema).collect()}
     assert got == {("2030-01-01", 1), ("2030-01-02", 12), ("2030-01-03", 13)}
-    plan = merged._jdf.queryExecution().executedPlan().toString()
-    assert "2030-01-02" in plan.split("PartitionFilters")[1].split("]")[0]
+    read = {file.split("date=")[1][:10] for file in merged.inputFiles()}
+    assert read == {"2030-01-02", "2030-01-03"}
