@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from caravan.llm.scratch import Scratch
 
 VERSION = "WARC/1."
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD = ("record_id string, concurrent_to string, record_type string, refers_to string, "
           "url string, captured_at string, headers string, payload binary, payload_bytes long, "
           "payload_digest string")
@@ -81,6 +82,7 @@ def _records(captured_at: str) -> Column:
                "application/http; msgtype=response",
                F.when(first_time, F.concat(answer, "payload")).otherwise(answer),
                F.concat(F.lit("WARC-Payload-Digest: sha1:"), digest),
+               F.when(~first_time, F.lit(f"WARC-Profile: {SAME_PAYLOAD}")),
                F.concat(F.lit("WARC-Refers-To: "), name("response", "original"))),
         record(F.lit("metadata"), "metadata", "application/warc-fields",
                F.concat(F.lit("sourceId: "), "id", F.lit("\r\npayloadBytes: "), size,
@@ -91,8 +93,9 @@ def read_warc(spark: SparkSession, path: str, payloads: bool = True) -> DataFram
     """The records of gzip-compressed archives, one row each, with size and digest of the payload
     they hold. ``payloads=False`` leaves the payloads themselves out.
 
-    Spark splits the text at the version mark that opens a record. Where a payload contains the
-    mark itself, the parts are put together again by the record's stated length. A record that
+    Spark splits the text at the version mark that opens a record. Where a header or payload contains
+    the mark itself, the parts are put together again: up to the blank line that ends a header, and
+    by the record's stated length. A record that
     the end of its file cuts off is left out.
     """
     parts = spark.read.text(path, lineSep=VERSION).select(
@@ -103,22 +106,24 @@ def read_warc(spark: SparkSession, path: str, payloads: bool = True) -> DataFram
         names = schema.fieldNames()
         types = pa.schema([(f.name, {"binary": pa.binary(), "bigint": pa.int64()}.get(
             f.dataType.simpleString(), pa.string())) for f in schema.fields])
-        file, held, missing = None, [], 0
+        file, held, whole, missing = None, [], False, 0  # whole: the header has ended
         for batch in batches:
             rows = []
             for part, source in zip(batch["part"], batch["file"]):
                 part = part.as_py()
                 if source != file:
-                    file, held, missing = source, [], 0
-                if held:
-                    held.append(part)
+                    file, held, whole, missing = source, [], False, 0
+                if not held and not part.strip():
+                    continue
+                held.append(part)
+                if whole:
                     missing -= len(part) + len(VERSION)
                 elif b"\r\n\r\n" in part:
-                    header, _, block = part.partition(b"\r\n\r\n")
-                    held, missing = [part], _length(header) - len(block)
-                if held and missing <= 0:
+                    header, _, block = VERSION.encode().join(held).partition(b"\r\n\r\n")
+                    whole, missing = True, _length(header) - len(block)
+                if whole and missing <= 0:
                     rows.append(_record(VERSION.encode().join(held), payloads))
-                    held = []
+                    held, whole = [], False
             yield pa.RecordBatch.from_pylist([dict(zip(names, r)) for r in rows], schema=types)
 
     return parts.mapInArrow(parse, schema)
@@ -152,19 +157,23 @@ def _record(record: bytes, payloads: bool) -> tuple:
 
 def transactions(records: DataFrame) -> DataFrame:
     """One nested row per capture: its response or revisit record joined with the request and
-    metadata records that name it as concurrent. A capture that lacks either has null there."""
-    def concurrent(kind: str) -> DataFrame:
-        return (records.where(F.col("record_type") == kind).groupBy("concurrent_to")
-                .agg(F.min(F.struct("record_id", "headers")).alias(kind)))
-
-    answers = records.where(F.col("record_type").isin("response", "revisit"))
-    return (answers.select("record_id", "url", "captured_at", "record_type", "refers_to",
+    metadata records that name it as concurrent. A capture that lacks either has null there. The
+    archives are read once."""
+    with Scratch(records.sparkSession, "captures") as scratch:
+        records = scratch.table(records)
+
+        def concurrent(kind: str) -> DataFrame:
+            return (records.where(F.col("record_type") == kind)
+                    .groupBy(F.col("concurrent_to").alias("record_id"))
+                    .agg(F.min(F.struct("record_id", "headers")).alias(kind)))
+
+        answers = records.where(F.col("record_type").isin("response", "revisit"))
+        return scratch.result(
+            answers.select("record_id", "url", "captured_at", "record_type", "refers_to",
                            F.struct("headers", "payload", "payload_bytes", "payload_digest")
                            .alias("response"))
-            .join(concurrent("request").withColumnRenamed("concurrent_to", "record_id"),
-                  "record_id", "left")
-            .join(concurrent("metadata").withColumnRenamed("concurrent_to", "record_id"),
-                  "record_id", "left"))
+            .join(concurrent("request"), "record_id", "left")
+            .join(concurrent("metadata"), "record_id", "left"))
 
 
 def metadata_field(name: str) -> Column:
