@@ -12,12 +12,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caravan import schemas
 from caravan.functions.display import direction, signed_percent
-from caravan.functions.numeric import millions
+from caravan.functions.numeric import millions, percent_change
 from caravan.operators import quality as Q
 from caravan.operators.clean import (
     bar_preference, catalog_enrich, dedup_bars, keep_best, require_measure, typed_prices,
@@ -283,3 +283,31 @@ def sector_volume_history(spark: SparkSession, root: str) -> DataFrame:
     return staged_from(spark, root).groupBy("trade_date", "sector").agg(
         F.sum("volume").cast("long").alias("total_volume"),
         F.count(F.lit(1)).alias("tickers"))
+
+
+def ticker_performance(spark: SparkSession, root: str, published: str | None = None) -> DataFrame:
+    """How every ticker's close has done over one, three and twelve months up to the market's latest
+    day, with its range and deepest fall within the twelve months.
+
+    A change counts from the last close on or before the start of its span; it is null without one,
+    or without a close since. Window and aggregate share one shuffle by ticker, where a ticker has at
+    most one row per trading day.
+    """
+    staged = staged_from(spark, root, published).where(F.col("close_price") > 0)
+    latest = staged.agg(F.max("trade_date")).scalar()
+    day, close = F.col("trade_date"), F.col("close_price")
+    year = day > F.add_months(latest, -12)
+    highest_so_far = F.max(F.when(year, close)).over(Window.partitionBy("ticker").orderBy("trade_date"))
+    newest = F.max(F.struct(day, close, "company", "sector"))
+    spans = {f"_{n}m": F.add_months(latest, -n) for n in (1, 3, 12)}
+    found = staged.withColumn("_fall", F.when(year, percent_change("close_price", highest_so_far))).groupBy(
+        "ticker").agg(
+        newest.alias("_last"), F.max(F.when(year, close)).alias("high_12m"),
+        F.min(F.when(year, close)).alias("low_12m"), F.min("_fall").alias("max_fall_12m_pct"),
+        *[F.when(F.max(day) > start, F.max(F.when(day <= start, F.struct(day, close)))["close_price"])
+          .alias(name) for name, start in spans.items()])
+    return found.select(
+        "ticker", "_last.company", "_last.sector", F.col("_last.trade_date").alias("last_date"),
+        F.col("_last.close_price").alias("last_close"),
+        *[percent_change("_last.close_price", name).alias(f"change{name}_pct") for name in spans],
+        "high_12m", "low_12m", "max_fall_12m_pct")

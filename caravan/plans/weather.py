@@ -30,6 +30,9 @@ from caravan.sources.lake import lake_scan
 
 READING_COLUMNS = schemas.HOURLY_READINGS.fieldNames()
 
+# What a reading measures, with the range that counts as plausible.
+MEASURES = {"temperature_c": (-15, 60), "humidity_pct": (0, 100), "wind_speed_kmh": (None, None)}
+
 # The raw weather lake written from poll batches: readings with their provider and batch.
 LAKE_READINGS = schemas.struct_of(
     ("observed_at", schemas.NTZ), ("city", schemas.S), ("temperature_c", schemas.D),
@@ -52,7 +55,7 @@ def weather_checks(as_of: dt.datetime) -> list[Q.Check]:
     """The six checks of the staged weather table."""
     return [
         Q.not_null("observed_at"), Q.not_null("city"),
-        Q.between("temperature_c", -15, 60), Q.between("humidity_pct", 0, 100),
+        *[Q.between(name, *MEASURES[name]) for name in ("temperature_c", "humidity_pct")],
         Q.row_count(1),
         Q.recent_data("observed_at", as_of, dt.timedelta(hours=6)),
     ]
@@ -410,3 +413,30 @@ def provider_agreement(spark: SparkSession, root: str) -> DataFrame:
         (F.col("point_temperature_c") - F.col("grid_temperature_c")).alias("temperature_diff"),
         (F.col("point_humidity_pct") - F.col("grid_humidity_pct")).alias("humidity_diff"),
         (F.col("point_wind_speed_kmh") - F.col("grid_wind_speed_kmh")).alias("wind_diff"))
+
+
+def weather_forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """How far the forecast hours of stored responses, which loads discard, were from the staged
+    readings of the same city and hour, by hours ahead and measure. Values that are missing or out
+    of the range the checks allow don't count. One join on (city, hour), then partial aggregates."""
+    responses = P.primary_readings(_classified(spark, root)).where(F.col("temperature_c").isNotNull())
+    fetched = instant_to_local("fetched_at")
+    ahead = F.timestamp_diff("SECOND", fetched, F.col("observed_at"))
+    pairs = responses.where(F.col("observed_at") > fetched).select(
+        "city", "observed_at", F.ceil(ahead / 3600).alias("lead_hours"),
+        F.struct(*MEASURES).alias("forecast")).join(
+        staged_from(spark, root).select("city", "observed_at", F.struct(*MEASURES).alias("reading")),
+        ["city", "observed_at"])
+    values = F.explode(F.array(*[F.struct(
+        F.lit(name).alias("measure"), F.lit(low).cast("double").alias("low"),
+        F.lit(high).cast("double").alias("high"), F.col(f"forecast.{name}").alias("forecast"),
+        F.col(f"reading.{name}").alias("reading")) for name, (low, high) in MEASURES.items()]))
+    both = pairs.select("lead_hours", values.alias("v")).select("lead_hours", "v.*")
+    for value in ("forecast", "reading"):
+        both = both.where(F.col(value).isNotNull() & ~F.isnan(value)
+                          & F.coalesce(F.col(value) >= F.col("low"), F.lit(True))
+                          & F.coalesce(F.col(value) <= F.col("high"), F.lit(True)))
+    return both.groupBy("lead_hours", "measure").agg(
+        F.count("*").alias("forecasts"), F.avg("forecast").alias("mean_forecast"),
+        F.avg("reading").alias("mean_reading"),
+        F.avg(F.abs(F.col("forecast") - F.col("reading"))).alias("mean_abs_error"))
