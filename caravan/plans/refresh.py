@@ -13,6 +13,7 @@ from caravan.operators.clean import bar_preference, keep_best, require_measure
 from caravan.operators.lake import dataset_exists, overwrite_partitions
 from caravan.operators.timeseries import sector_daily_summary
 from caravan.plans import market
+from caravan.plans.common import log_checks
 from caravan.sources.lake import lake_scan
 
 # The summary as it is stored, in a partition for each trading day.
@@ -50,21 +51,22 @@ def affected(bars: DataFrame, tickers: DataFrame, new_bars: DataFrame) -> tuple[
     return days, sector_daily_summary(changes)
 
 
-def refresh_summary(bars: DataFrame, tickers: DataFrame, new_bars: DataFrame, summary_root: str
-                    ) -> DataFrame:
+def refresh_summary(bars: DataFrame, tickers: DataFrame, new_bars: DataFrame, summary_root: str,
+                    strict: bool = True) -> DataFrame:
     """Bring the summary stored at ``summary_root`` up to date with ``new_bars``, which ``bars`` hold
     already. Returns ``(trade_date, sector)`` of the rows that are new or differ from before.
 
     The days' new rows are checked before they replace the old ones; if a check fails, the refresh
-    fails and readers keep what they have. Without new bars nothing is written, and the same bars
+    fails and readers keep what they have (without ``strict`` the failure is only logged). Without new bars nothing is written, and the same bars
     again give the same summary.
     """
     spark = bars.sparkSession
     days, rows = affected(bars, tickers, new_bars)
     rows = rows.checkpoint(eager=True)
-    report = Q.run_checks(rows, "market_summary", market.summary_checks())
-    if not Q.all_passed(report):
-        raise RuntimeError(f"market summary refresh: {report.where('not passed').collect()}")
+    report = log_checks(Q.run_checks(rows, "market_summary", market.summary_checks()))
+    failed = [check for check in report if not check.passed]
+    if strict and failed:
+        raise RuntimeError(f"market summary refresh: {failed}")
     days = days.checkpoint(eager=True)
     stored = stored_summary(spark, summary_root).join(days, "trade_date", "left_semi")
     changed = rows.exceptAll(stored).select("trade_date", "sector").checkpoint(eager=True)

@@ -77,3 +77,15 @@ def test_only_affected_days_are_written(spark, tickers, scratch):
     assert land([*rows, late, zero], [zero]) == ["2025-01-06"]
     days = {r.trade_date.day for r in refresh.stored_summary(spark, f"{scratch}/s").collect()}
     assert days == {7, 17, 18}
+
+
+def test_rows_that_fail_a_check_are_not_published(spark, tickers, scratch):
+    rows = [bar(0, 10.0), bar(1, 11.0)]
+    refresh.refresh_summary(spark.createDataFrame(rows, schemas.PRICE_BARS), tickers,
+                            spark.createDataFrame(rows, schemas.PRICE_BARS), f"{scratch}/s")
+    before = summary(refresh.stored_summary(spark, f"{scratch}/s"))
+    unknown = [bar(2, 12.0, volume=None)]
+    with pytest.raises(RuntimeError, match="total_volume"):
+        refresh.refresh_summary(spark.createDataFrame(rows + unknown, schemas.PRICE_BARS), tickers,
+                                spark.createDataFrame(unknown, schemas.PRICE_BARS), f"{scratch}/s")
+    assert summary(refresh.stored_summary(spark, f"{scratch}/s")) == before
