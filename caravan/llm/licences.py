@@ -60,10 +60,37 @@ TEMPLATES = {
         "General Public License along with this program. If not, see "
         "<https://www.gnu.org/licenses/>.",
     ),
-    "BSD-3-Clause": (
-        "Released under the BSD 3-Clause License.",
+    "GPL-2.0": (
+        "This work is licensed under the GNU General Public License, version 2.",
+        "This program is free software; you can redistribute it and/or modify it under the terms "
+        "of the GNU General Public License as published by the Free Software Foundation; either "
+        "version 2 of the License, or (at your option) any later version.",
+    ),
+    "LGPL-3.0": (
+        "This library is free software: you can redistribute it and/or modify it under the terms "
+        "of the GNU Lesser General Public License as published by the Free Software Foundation, "
+        "either version 3 of the License, or (at your option) any later version.",
+    ),
+    "LGPL-2.1": (
+        "This library is free software; you can redistribute it and/or modify it under the terms "
+        "of the GNU Lesser General Public License as published by the Free Software Foundation; "
+        "either version 2.1 of the License, or (at your option) any later version.",
+    ),
+    "BSD": (  # how all of this family begin
         "Redistribution and use in source and binary forms, with or without modification, are "
         "permitted provided that the following conditions are met:",
+    ),
+    "BSD-2-Clause": (
+        "Released under the BSD 2-Clause License.",
+        "Redistribution and use in source and binary forms, with or without modification, are "
+        "permitted provided that the following conditions are met: 1. Redistributions of source "
+        "code must retain the above copyright notice, this list of conditions and the following "
+        "disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, "
+        "this list of conditions and the following disclaimer in the documentation and/or other "
+        "materials provided with the distribution.",
+    ),
+    "BSD-3-Clause": (
+        "Released under the BSD 3-Clause License.",
         "Redistribution and use in source and binary forms, with or without modification, are "
         "permitted provided that the following conditions are met: 1. Redistributions of source "
         "code must retain the above copyright notice, this list of conditions and the following "
@@ -86,12 +113,25 @@ TEMPLATES = {
                   "This work is licensed under a Creative Commons Attribution 4.0 International "
                   "License.",
                   "Creative Commons Attribution 4.0 International Public License"),
+    "CC-BY-3.0": ("Licensed under CC BY 3.0.",
+                  "This work is licensed under a Creative Commons Attribution 3.0 Unported License."),
     "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0.",
+                     "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 "
+                     "International License.",
                      "Creative Commons Attribution-ShareAlike 4.0 International Public License"),
     "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",
+                     "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 "
+                     "International License.",
                      "Creative Commons Attribution-NonCommercial 4.0 International Public License"),
 }
 
+# Word pairs that tell related licences apart. A passage must have all of them that its template has.
+TELLING = (
+    "version 2", "version 3", "gnu general", "lesser general", "bsd 2", "bsd 3", "endorse or",
+    "by 3", "by 4", "by sa", "sa 4", "by nc", "nc 4", "attribution 3", "attribution 4",
+    "attribution sharealike", "sharealike 4", "attribution noncommercial", "noncommercial 4",
+)
+
 
 def words(text: Column) -> Column:
     """The lower-cased ASCII words and numbers of a text."""
@@ -118,8 +158,9 @@ def passages_like(pairs: Column, template: Column, similarity: float) -> Column:
 
     def passage(first: Column, last: Column) -> Column:
         return once(F.slice(pairs, first + 1, last - first + 1), lambda own: F.struct(
-            (-2.0 * F.size(F.array_intersect(own, template["pairs"]))
-             / (F.size(F.array_distinct(own)) + size)).alias("unlike"),
+            F.when(F.size(F.array_except(template["telling"], own)) == 0,
+                   -2.0 * F.size(F.array_intersect(own, template["pairs"]))
+                   / (F.size(F.array_distinct(own)) + size)).otherwise(0.0).alias("unlike"),
             (-size).alias("order"), template["name"].alias("licence"), first.alias("first"),
             last.alias("last")))
 
@@ -151,7 +192,8 @@ def find_licences(docs: DataFrame, id: str = "doc_id", text: str = "text",
     """``(id, line, licence, similarity)`` for every passage whose word pairs have a Dice
     coefficient of at least ``similarity`` with a template, wherever its lines break and whatever
     stands around it; ``line`` is the one where it begins, counted from 1. Of passages that overlap
-    the most similar one is reported, and of equal ones that of the longest template.
+    the most similar one is reported, and of equal ones that of the longest template. A passage that
+    lacks what tells the template's licence from its relatives, such as the version, isn't reported.
 
     A passage can only be so similar if it has most of the template's pairs, so texts that don't
     have them are passed over. Null and empty texts have no licence. Rows that repeat are reported
@@ -165,7 +207,9 @@ def find_licences(docs: DataFrame, id: str = "doc_id", text: str = "text",
     ratio = similarity / (2 - similarity)
     table = F.array(*[
         F.struct(F.lit(r.name).alias("name"), F.lit(len(r.pairs)).alias("size"),
-                 F.array(*map(F.lit, r.pairs)).alias("pairs")) for r in known])
+                 F.array(*map(F.lit, r.pairs)).alias("pairs"),
+                 F.array(*[F.lit(t) for t in TELLING if t in r.pairs]).cast("array<string>")
+                 .alias("telling")) for r in known])
     every = F.array(*map(F.lit, sorted({pair for r in known for pair in r.pairs})))
     fewest = min(len(r.pairs) for r in known) * ratio
 

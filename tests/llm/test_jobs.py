@@ -78,3 +78,28 @@ def test_licences_across_lines_and_inside_documents(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = sorted((r.doc_id, r.line, r.licence) for r in find_licences(docs).collect())
     assert got == [(0, 5, "MIT"), (1, 2, "MIT"), (2, 1, "MIT"), (3, 2, "MIT"), (3, 5, "CC-BY-4.0")]
+
+
+@pytest.fixture(scope="module")
+def related_licences():
+    """Documents made up around public licence notices, by the licence they should be told as."""
+    gnu = ("This {} is free software; you can redistribute it and/or modify it under the terms of the "
+           "GNU {}General Public License as published by the Free Software Foundation; either version "
+           "{} of the License, or (at your option) any later version.")
+    cc = "This work is licensed under a Creative Commons Attribution{} International License."
+    three = TEMPLATES["BSD-3-Clause"][-1]
+    third, warranty = three.index("3. Neither"), three.index("THIS SOFTWARE")
+    return [("GPL-2.0", gnu.format("program", "", "2")), ("GPL-3.0", gnu.format("program", "", "3")),
+            ("LGPL-2.1", gnu.format("library", "Lesser ", "2.1")),
+            ("LGPL-3.0", gnu.format("library", "Lesser ", "3")),
+            ("BSD-2-Clause", three[:third] + three[warranty:]), ("BSD-3-Clause", three),
+            ("CC-BY-4.0", cc.format(" 4.0")), ("CC-BY-SA-4.0", cc.format("-ShareAlike 4.0")),
+            ("CC-BY-NC-4.0", cc.format("-NonCommercial 4.0")), (None, cc.format(" 2.5")),
+            ("CC-BY-3.0", "Licensed under CC BY 3.0."), (None, "Licensed under CC BY-NC-SA 4.0.")]
+
+
+def test_related_licences_are_told_apart(spark, related_licences):
+    docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(related_licences)],
+                                 "doc_id long, text string")
+    got = {(r.doc_id, r.licence) for r in find_licences(docs).collect()}
+    assert got == {(i, name) for i, (name, _) in enumerate(related_licences) if name}
