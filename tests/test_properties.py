@@ -203,3 +203,11 @@ def test_period_change_and_movers_match_brute_force(spark, rows):
         lo = min(cs, key=lambda x: (x[0], x[1]))
         want[base + dt.timedelta(days=d)] = (g[1], g[0], lo[1], lo[0])
     assert movers == want
+
+
+def test_readings_are_sorted_only_after_their_one_shuffle(spark):
+    """A sort before the shuffle would spill as soon as a task reads more than its memory holds."""
+    plan = dedup_readings(spark.createDataFrame([], schemas.WEATHER_OBS).repartition(3))
+    executed = plan._jdf.queryExecution().executedPlan().toString()
+    assert executed.rindex("Sort [") < executed.index("Exchange hashpartitioning(city")
+    assert executed.count("Exchange hashpartitioning") == 1
