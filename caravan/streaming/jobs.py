@@ -49,10 +49,8 @@ def upsert_hourly(batch: DataFrame, staged_root: str, daily_root: str | None = N
                   hours_root: str | None = None) -> None:
     """Merge one micro-batch into the staged hourly table (newest landing wins per city and
     hour) and, if given, rebuild the daily roll-up and the reported hours of the dates it touched."""
-    rows = within_lookback(batch)
-    best = keep_best(rows, ["city", "observed_at"], reading_preference())
-    best = best.withColumn("date", date_label("observed_at")).select(*STREAM_STAGED.fieldNames())
-    merged = merge_partitions(best, staged_root, STREAM_STAGED, ["city", "observed_at"],
+    rows = within_lookback(batch).withColumn("date", date_label("observed_at"))
+    merged = merge_partitions(rows, staged_root, STREAM_STAGED, ["city", "observed_at"],
                               reading_preference())
     if daily_root is not None:
         daily = daily_rollup(merged).withColumn("date", date_label("obs_date"))
