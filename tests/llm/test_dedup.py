@@ -130,6 +130,20 @@ def test_passages_around_a_frequent_phrase_are_found(spark):
     assert found == {(i, i ^ 1) for i in range(100, 140)}
 
 
+def test_documents_linked_by_different_passages_are_one_class(spark):
+    """Made-up documents around a frequent phrase of 40 words. The 20 words before it are shared with
+    one neighbour, the 20 after it with the other, so that links form a chain."""
+    phrase = prose(70, 40)
+    texts = {i: f"{prose(i)} {phrase} {prose(4000 + i)}" for i in range(200)}
+    for i in range(100, 140):
+        texts[i] = (f"{prose(i)} {prose(7000 + i // 2, 20)} {phrase} {prose(8000 + (i + 1) // 2, 20)} "
+                    f"{prose(4000 + i)}")
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = repeated_passages(docs).collect()
+    assert {r.doc_id: r.class_id for r in found} == {i: 100 for i in range(100, 140)}
+    assert all(abs(r.doc_id - r.other_id) == 1 for r in found)
+
+
 def test_repetition_inside_one_text_is_no_shared_passage(spark):
     docs = spark.createDataFrame([(1, "again and " * 200), (2, prose(3)), (3, "é" * 5000)],
                                  "doc_id long, text string")
