@@ -35,6 +35,20 @@ def test_wide_columns_become_rows_with_catalog_names(spark):
                                 None, None, None, 7.0, None)
 
 
+def test_a_wide_frame_lists_its_columns_equally_often_for_more_tickers(spark, monkeypatch):
+    """Listing takes as long as there are columns, so doing it for each would be quadratic."""
+    shops = spark.createDataFrame([], SHOPS)
+    wide = [spark.range(1).selectExpr("date'2031-02-03' as Date", *[
+        f"1D as Close_T{i}" for i in range(n)]) for n in (1, 30)]
+    listed = []
+    kind = type(shops)
+    columns = kind.columns.fget
+    monkeypatch.setattr(kind, "columns", property(lambda df: listed.append(df) or columns(df)))
+    for frame in wide:
+        wide_to_long(frame, shops)
+    assert [sum(df is w for df in listed) for w in wide] == [1, 1]
+
+
 def test_hourly_arrays_pair_by_position_and_keep_null_elements(spark):
     body = {"hourly": {"time": ["2031-05-01T23:00", "2031-05-02T00:00"],
                        "temperature_2m": [None, -4.5], "relative_humidity_2m": [60, None],
