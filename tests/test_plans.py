@@ -29,7 +29,9 @@ def test_flagship_plan(spark, data_root, capsys):
 def test_weather_plans_reduce_before_shuffle(spark, data_root, capsys):
     root = os.path.join(data_root, "sf0.001")
     text = plan(weather.daily_from(spark, root), capsys)
-    assert re.search(r"WindowGroupLimit .*Partial", text)
+    # A sort of the landed readings before their shuffle would spill.
+    assert re.search(r"WindowGroupLimit .*Final", text)
+    assert not re.search(r"WindowGroupLimit .*Partial", text)
     assert "partial_min" in text or "partial_avg" in text
     text = plan(weather.city_history_batch(spark, root, 24), capsys)
     assert re.search(r"WindowGroupLimit \[city.*24, Partial", text)

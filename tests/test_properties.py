@@ -211,3 +211,23 @@ def test_readings_are_sorted_only_after_their_one_shuffle(spark):
     executed = plan._jdf.queryExecution().executedPlan().toString()
     assert executed.rindex("Sort [") < executed.index("Exchange hashpartitioning(city")
     assert executed.count("Exchange hashpartitioning") == 1
+
+
+def test_readings_are_sorted_in_more_tasks_when_there_are_more(spark):
+    """Tasks of a fixed number would outgrow their memory and spill."""
+    rows = spark.range(20_000).selectExpr(
+        "timestamp_ntz'2031-05-01 00:00:00' + make_dt_interval(0, id) as observed_at",
+        "concat('town', id % 50) as city", "rand(1) as temperature_c", "rand(2) as humidity_pct",
+        "rand(3) as wind_speed_kmh", "'grid' as provider", "timestamp_millis(id) as fetched_at",
+        "'2031-05-01' as date")
+    sizes = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+             "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}
+    for name, value in sizes.items():
+        spark.conf.set(name, value)
+    try:
+        tasks = [dedup_readings(df).rdd.getNumPartitions() for df in (rows.limit(100), rows)]
+    finally:
+        for name in sizes:
+            spark.conf.unset(name)
+    assert tasks[0] == 1 and tasks[1] > int(spark.conf.get("spark.sql.shuffle.partitions"))
