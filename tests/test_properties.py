@@ -1,5 +1,6 @@
 import datetime as dt
 import math
+import re
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -231,3 +232,16 @@ def test_readings_are_sorted_in_more_tasks_when_there_are_more(spark):
         for name in sizes:
             spark.conf.unset(name)
     assert tasks[0] == 1 and tasks[1] > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_readings_are_shuffled_in_parts_that_need_no_sort_before(spark):
+    """With more parts than this, Spark sorts a task's rows by part, which spills for large feeds."""
+    rows = spark.range(10).selectExpr(
+        "timestamp_ntz'2031-05-01 00:00:00' + make_dt_interval(0, id) as observed_at",
+        "concat('town', id) as city", "rand(1) as temperature_c", "rand(2) as humidity_pct",
+        "rand(3) as wind_speed_kmh", "'grid' as provider", "timestamp_millis(id) as fetched_at",
+        "'2031-05-01' as date")
+    executed = dedup_readings(rows)._jdf.queryExecution().executedPlan().toString()
+    unsorted = int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    parts = [int(n) for n in re.findall(r"Exchange hashpartitioning\(.*?, (\d+)\)", executed)]
+    assert parts and all(n <= unsorted for n in parts)
